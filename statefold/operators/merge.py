@@ -161,16 +161,25 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int
         take_last, take_first = _guards(tracked)
         flagged = present.select("*", take_last.alias("_tl"), take_first.alias("_tf"))
         changed = flagged.where(F.col("_tl") | F.col("_tf"))
-        changed_old = changed.select(*pcols)
-        changed_new = flagged.where(F.col("_tf")).select(*[F.col(f"n_{p}").alias(p) for p in pcols])
         new = c.join(side(present.select(ORDER_KEY).distinct()), ORDER_KEY, "left_anti")
-        new_parts = new.select(*[F.col(f"c_{p}").alias(p) for p in pcols])
-        touched_rows = changed_old.unionByName(changed_new).unionByName(new_parts).distinct().collect()
-        touched = [tuple(r[p] for p in pcols) for r in touched_rows]
+        # One action finds every partition that changes, with its updated and inserted rows.
+        parts = (
+            changed.select(*pcols, F.lit(1).alias("_u"), F.lit(0).alias("_i"))
+            .unionByName(
+                flagged.where(F.col("_tf")).select(
+                    *[F.col(f"n_{p}").alias(p) for p in pcols], F.lit(0).alias("_u"), F.lit(0).alias("_i")
+                )
+            )
+            .unionByName(new.select(*[F.col(f"c_{p}").alias(p) for p in pcols], F.lit(0).alias("_u"), F.lit(1).alias("_i")))
+            .groupBy(*pcols)
+            .agg(F.sum("_u").alias("_u"), F.sum("_i").alias("_i"))
+            .collect()
+        )
+        touched = [tuple(r[p] for p in pcols) for r in parts]
         if not touched:
             return UpsertResult(0, 0, [])
-        inserted = new.count()
-        updated = changed.count()
+        inserted = sum(r["_i"] for r in parts)
+        updated = sum(r["_u"] for r in parts)
         rows = stored.where(partition_predicate(table.partition_by, touched)).join(side(c), ORDER_KEY, "left")
         out = _apply(rows, at, tracked, stored.columns).unionByName(_inserts(new, at, stored.columns))
         overwrite_partitions(spark, table.name, out)

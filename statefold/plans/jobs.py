@@ -484,3 +484,50 @@ def publish_order_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
                             encode_order_json().alias("value"))
     publish(messages, ORDER_TOPIC, path=ws.path("topic"))
     return spark.read.parquet(ws.path("topic")).select("dump_id", "item_index", "topic", "value")
+
+
+# ---------------------------------------------------------------- batches applied in turn
+
+
+def apply_batches(
+    spark: SparkSession,
+    events: DataFrame,
+    batch_col: str,
+    order_by: list[str],
+    clock,
+    table_name: str,
+    time_type: str = "TIMESTAMP",
+) -> OrdersTable:
+    """Apply the event batches in ``batch_col`` order to an empty orders table.
+
+    Batch ``b`` is collapsed per key (in ``order_by`` order) and upserted at ``clock(b)``, a
+    timestamp column. Only the distinct batch ids reach the driver.
+    """
+    table = create_orders_table(spark, table_name, time_type=time_type)
+    ids = [r[0] for r in events.select(batch_col).distinct().orderBy(batch_col).collect()]
+    for b in ids:
+        batch = events.where(F.col(batch_col) == F.lit(b))
+        upsert(table, collapse_per_key(batch, order_by), clock(b))
+    return table
+
+
+def batch_changes(events: DataFrame, batch_col: str, key: str = "order_id") -> DataFrame:
+    """Per batch applied in turn to an empty table: events, distinct keys, and how many keys
+    the batch inserts (first seen in it) or updates (seen in an earlier batch).
+
+    Events fold to one row per (key, batch) map-side first, so a hot key is at most one row
+    per batch before the per-key step.
+    """
+    per = events.groupBy(key, batch_col).agg(F.count(F.lit(1)).alias("_n"))
+    first = per.groupBy(key).agg(F.min(batch_col).alias("_first"))
+    tagged = per.join(first, key, "inner")
+    return (
+        tagged.groupBy(batch_col)
+        .agg(
+            F.sum("_n").cast("bigint").alias("events"),
+            F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
+            F.count_if(F.col(batch_col) == F.col("_first")).cast("bigint").alias("inserted"),
+            F.count_if(F.col(batch_col) > F.col("_first")).cast("bigint").alias("updated"),
+        )
+        .select(F.col(batch_col).cast("int").alias(batch_col), "events", "distinct_keys", "inserted", "updated")
+    )
