@@ -27,6 +27,7 @@ from statefold.functions.schema import KEPT_FIELDS, ORDER_KEY, OVERWRITTEN_FIELD
 from statefold.plans.tables import (
     TRACKING_COLUMNS,
     OrdersTable,
+    empty_partitions,
     normalized_category,
     overwrite_partitions,
     partition_predicate,
@@ -53,6 +54,13 @@ def classify_keys(source: DataFrame, target: DataFrame, key: str = ORDER_KEY) ->
     )
 
 
+def _all(*conds: Column) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def _prefixed(changes: DataFrame) -> DataFrame:
     cols = [ORDER_KEY] + KEPT_FIELDS + OVERWRITTEN_FIELDS + ["first_position", "last_position"]
     return changes.select(
@@ -162,17 +170,24 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int
         flagged = present.select("*", take_last.alias("_tl"), take_first.alias("_tf"))
         changed = flagged.where(F.col("_tl") | F.col("_tf"))
         new = c.join(side(present.select(ORDER_KEY).distinct()), ORDER_KEY, "left_anti")
-        # One action finds every partition that changes, with its updated and inserted rows.
+        moves = F.col("_tf") & ~F.coalesce(
+            F.lit(True) if not pcols else _all(*[F.col(p).eqNullSafe(F.col(f"n_{p}")) for p in pcols]), F.lit(False)
+        )
+        # One action finds every partition that changes, with its updated, inserted, moved-out
+        # and moved-in rows.
+        zero, one = F.lit(0), F.lit(1)
         parts = (
-            changed.select(*pcols, F.lit(1).alias("_u"), F.lit(0).alias("_i"))
+            changed.select(*pcols, one.alias("_u"), zero.alias("_i"), F.when(moves, 1).otherwise(0).alias("_m"), zero.alias("_in"))
             .unionByName(
-                flagged.where(F.col("_tf")).select(
-                    *[F.col(f"n_{p}").alias(p) for p in pcols], F.lit(0).alias("_u"), F.lit(0).alias("_i")
+                flagged.where(moves).select(
+                    *[F.col(f"n_{p}").alias(p) for p in pcols], zero.alias("_u"), zero.alias("_i"), zero.alias("_m"), one.alias("_in")
                 )
             )
-            .unionByName(new.select(*[F.col(f"c_{p}").alias(p) for p in pcols], F.lit(0).alias("_u"), F.lit(1).alias("_i")))
+            .unionByName(
+                new.select(*[F.col(f"c_{p}").alias(p) for p in pcols], zero.alias("_u"), one.alias("_i"), zero.alias("_m"), zero.alias("_in"))
+            )
             .groupBy(*pcols)
-            .agg(F.sum("_u").alias("_u"), F.sum("_i").alias("_i"))
+            .agg(*[F.sum(x).alias(x) for x in ("_u", "_i", "_m", "_in")])
             .collect()
         )
         touched = [tuple(r[p] for p in pcols) for r in parts]
@@ -180,9 +195,19 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int
             return UpsertResult(0, 0, [])
         inserted = sum(r["_i"] for r in parts)
         updated = sum(r["_u"] for r in parts)
+        # A partition whose rows all move out, and which gains none, gets no output row; a
+        # dynamic overwrite would leave its old files, so it is emptied explicitly.
+        maybe_empty = [tuple(r[p] for p in pcols) for r in parts if r["_m"] and not r["_i"] and not r["_in"]]
+        emptied = []
+        if maybe_empty:
+            moved_keys = side(flagged.where(moves).select(ORDER_KEY).distinct())
+            left = stored.where(partition_predicate(table.partition_by, maybe_empty)).join(moved_keys, ORDER_KEY, "left_anti")
+            kept = {tuple(r[p] for p in pcols) for r in left.select(*pcols).distinct().collect()}
+            emptied = [p for p in maybe_empty if p not in kept]
         rows = stored.where(partition_predicate(table.partition_by, touched)).join(side(c), ORDER_KEY, "left")
         out = _apply(rows, at, tracked, stored.columns).unionByName(_inserts(new, at, stored.columns))
         overwrite_partitions(spark, table.name, out)
+        empty_partitions(spark, table.name, table.partition_by, emptied)
         return UpsertResult(inserted, updated, touched)
     finally:
         if present is not None:
