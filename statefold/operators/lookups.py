@@ -49,10 +49,12 @@ def lookup_on(probes: DataFrame, table: DataFrame, probe_id: str, on: list[str])
 def count_matches(probes: DataFrame, table: DataFrame, probe_id: str, on: list[str], alias: str = "orderCount") -> DataFrame:
     """For every probe, how many stored rows equal it on all ``on`` columns (0 when none).
 
-    The table side is pre-aggregated per ``on`` value before the join, so repeated rows and hot
-    keys shrink map-side instead of multiplying in the join.
+    The table is first cut down to the probed values with a semi-join (the probe side is the
+    small one), then aggregated per ``on`` value, so repeated rows and hot keys fold map-side
+    and only matched rows reach the shuffle.
     """
-    counts = table.where(F.col(on[0]).isNotNull()).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = probes.select(*on).dropna().distinct()
+    counts = table.join(wanted, on, "left_semi").groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     return probes.select(probe_id, *on).join(counts, on, "left").select(
         probe_id, F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(alias)
     )
