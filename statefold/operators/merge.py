@@ -206,7 +206,7 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int
             emptied = [p for p in maybe_empty if p not in kept]
         rows = stored.where(partition_predicate(table.partition_by, touched)).join(side(c), ORDER_KEY, "left")
         out = _apply(rows, at, tracked, stored.columns).unionByName(_inserts(new, at, stored.columns))
-        overwrite_partitions(spark, table.name, out)
+        overwrite_partitions(spark, table.name, out, table.partition_by)
         empty_partitions(spark, table.name, table.partition_by, emptied)
         return UpsertResult(inserted, updated, touched)
     finally:

@@ -105,12 +105,22 @@ def seed_orders(table: OrdersTable, rows: DataFrame) -> None:
     for c in TRACKING_COLUMNS:
         if table.tracked:
             df = df.withColumn(c, F.lit(None).cast(POSITION_DDL))
-    df = df.repartition(*table.partition_by) if len(table.partition_by) > 1 else df
-    aligned(df, table.name, table.spark).write.insertInto(table.name)
+    aligned(rebalanced(df, table.partition_by), table.name, table.spark).write.insertInto(table.name)
 
 
-def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
+    """Rows clustered by partition values before a write, so each partition gets few files.
+
+    The ``rebalance`` hint lets adaptive execution split a large partition over several tasks
+    and merge small ones, so a hot category is not written by one task.
+    """
+    return rows.hint("rebalance", *partition_by)
+
+
+def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_by=None) -> None:
     """Replace exactly the partitions that ``rows`` holds values for; others stay untouched."""
+    if partition_by:
+        rows = rebalanced(rows, partition_by)
     with session_conf(spark, DYNAMIC_OVERWRITE):
         aligned(rows, table, spark).write.mode("overwrite").insertInto(table)
 

@@ -91,7 +91,8 @@ def write_replay_segments(df: DataFrame, path: str, max_messages_per_file: int =
     partitioning splits a hot topic partition over many tasks.
     """
     deduped = distinct_messages(df)
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    # Range partitions of about 90% of the cap, so most files are one nearly full batch.
+    n = max(1, -(-deduped.count() * 10 // (max_messages_per_file * 9)))
     (
         deduped.repartitionByRange(n, *MESSAGE_ID)
         .sortWithinPartitions(*MESSAGE_ID)
