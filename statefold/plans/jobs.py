@@ -497,13 +497,19 @@ def apply_batches(
     clock,
     table_name: str,
     time_type: str = "TIMESTAMP",
+    stage_path: str | None = None,
 ) -> OrdersTable:
     """Apply the event batches in ``batch_col`` order to an empty orders table.
 
     Batch ``b`` is collapsed per key (in ``order_by`` order) and upserted at ``clock(b)``, a
-    timestamp column. Only the distinct batch ids reach the driver.
+    timestamp column. With ``stage_path`` the events are first written once, partitioned by
+    batch, so each batch reads only its own files and a lost executor recomputes from there.
+    Only the distinct batch ids reach the driver.
     """
     table = create_orders_table(spark, table_name, time_type=time_type)
+    if stage_path:
+        events.write.partitionBy(batch_col).parquet(stage_path)
+        events = spark.read.parquet(stage_path)
     ids = [r[0] for r in events.select(batch_col).distinct().orderBy(batch_col).collect()]
     for b in ids:
         batch = events.where(F.col(batch_col) == F.lit(b))
