@@ -35,6 +35,8 @@ from statefold.plans.tables import (
 
 # Largest batch, in collapsed keys, that is broadcast to the table side of a join.
 BROADCAST_MAX_KEYS = 1_000_000
+# Largest batch whose probe summary is planned on the driver (stream batches are far smaller).
+DRIVER_PLAN_MAX_KEYS = 10_000
 
 
 def classify_keys(source: DataFrame, target: DataFrame, key: str = ORDER_KEY) -> DataFrame:
@@ -135,6 +137,75 @@ def merged_table(stored: DataFrame, changes: DataFrame, at: Column, tracked: boo
     return kept_rows.unionByName(_inserts(new, at, stored.columns))
 
 
+@dataclass
+class _Plan:
+    new: DataFrame
+    touched: list[tuple]
+    inserted: int
+    updated: int
+    maybe_empty: list[tuple]
+
+
+def _finish(new: DataFrame, counts: dict[tuple, list[int]]) -> _Plan:
+    """counts: partition -> [updated, inserted, moved out, moved in]."""
+    touched = list(counts)
+    maybe_empty = [p for p, (u, i, m, mi) in counts.items() if m and not i and not mi]
+    return _Plan(
+        new, touched, sum(v[1] for v in counts.values()), sum(v[0] for v in counts.values()), maybe_empty
+    )
+
+
+def _plan_small(c: DataFrame, flagged: DataFrame, moves: Column, pcols: list[str]) -> _Plan:
+    """Touched partitions for a batch of at most DRIVER_PLAN_MAX_KEYS keys.
+
+    The probe result is summarised per key and partition (at most a few rows per batch key)
+    and read in one action; the new keys are the batch keys it lacks.
+    """
+    summary = (
+        flagged.groupBy(ORDER_KEY, *pcols, *[f"n_{p}" for p in pcols], "_tl", "_tf")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max(moves.cast("int")).alias("_mv"))
+        .collect()
+    )
+    counts: dict[tuple, list[int]] = {}
+    present_keys = set()
+    for r in summary:
+        present_keys.add(r[ORDER_KEY])
+        if not (r["_tl"] or r["_tf"]):
+            continue
+        old = tuple(r[p] for p in pcols)
+        counts.setdefault(old, [0, 0, 0, 0])[0] += r["_rows"]
+        if r["_mv"]:
+            counts[old][2] += r["_rows"]
+            counts.setdefault(tuple(r[f"n_{p}"] for p in pcols), [0, 0, 0, 0])[3] += r["_rows"]
+    new = c.where(~F.col(ORDER_KEY).isin(sorted(present_keys))) if present_keys else c
+    for r in new.groupBy(*[F.col(f"c_{p}").alias(p) for p in pcols]).count().collect():
+        counts.setdefault(tuple(r[p] for p in pcols), [0, 0, 0, 0])[1] += r["count"]
+    return _finish(new, counts)
+
+
+def _plan_large(c: DataFrame, flagged: DataFrame, moves: Column, pcols: list[str], side) -> _Plan:
+    """Touched partitions of a large batch, computed in Spark with one action."""
+    new = c.join(side(flagged.select(ORDER_KEY).distinct()), ORDER_KEY, "left_anti")
+    zero, one = F.lit(0), F.lit(1)
+    changed = flagged.where(F.col("_tl") | F.col("_tf"))
+    parts = (
+        changed.select(*pcols, one.alias("_u"), zero.alias("_i"), F.when(moves, 1).otherwise(0).alias("_m"), zero.alias("_in"))
+        .unionByName(
+            flagged.where(moves).select(
+                *[F.col(f"n_{p}").alias(p) for p in pcols], zero.alias("_u"), zero.alias("_i"), zero.alias("_m"), one.alias("_in")
+            )
+        )
+        .unionByName(
+            new.select(*[F.col(f"c_{p}").alias(p) for p in pcols], zero.alias("_u"), one.alias("_i"), zero.alias("_m"), zero.alias("_in"))
+        )
+        .groupBy(*pcols)
+        .agg(*[F.sum(x).alias(x) for x in ("_u", "_i", "_m", "_in")])
+        .collect()
+    )
+    counts = {tuple(r[p] for p in pcols): [r["_u"], r["_i"], r["_m"], r["_in"]] for r in parts}
+    return _finish(new, counts)
+
+
 @dataclass
 class UpsertResult:
     inserted: int
@@ -152,7 +223,7 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int
     at = at.cast(table.time_type())
 
     c = _prefixed(changes).persist(StorageLevel.MEMORY_AND_DISK)
-    present = None
+    present = new = None
     try:
         n = c.count() if changes_rows is None else changes_rows
         small = n <= BROADCAST_MAX_KEYS
@@ -168,36 +239,17 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int
         present = stored.select(*probe_cols).join(side(probe), ORDER_KEY, "inner").persist(StorageLevel.MEMORY_AND_DISK)
         take_last, take_first = _guards(tracked)
         flagged = present.select("*", take_last.alias("_tl"), take_first.alias("_tf"))
-        changed = flagged.where(F.col("_tl") | F.col("_tf"))
-        new = c.join(side(present.select(ORDER_KEY).distinct()), ORDER_KEY, "left_anti")
-        moves = F.col("_tf") & ~F.coalesce(
-            F.lit(True) if not pcols else _all(*[F.col(p).eqNullSafe(F.col(f"n_{p}")) for p in pcols]), F.lit(False)
-        )
-        # One action finds every partition that changes, with its updated, inserted, moved-out
-        # and moved-in rows.
-        zero, one = F.lit(0), F.lit(1)
-        parts = (
-            changed.select(*pcols, one.alias("_u"), zero.alias("_i"), F.when(moves, 1).otherwise(0).alias("_m"), zero.alias("_in"))
-            .unionByName(
-                flagged.where(moves).select(
-                    *[F.col(f"n_{p}").alias(p) for p in pcols], zero.alias("_u"), zero.alias("_i"), zero.alias("_m"), one.alias("_in")
-                )
-            )
-            .unionByName(
-                new.select(*[F.col(f"c_{p}").alias(p) for p in pcols], zero.alias("_u"), one.alias("_i"), zero.alias("_m"), zero.alias("_in"))
-            )
-            .groupBy(*pcols)
-            .agg(*[F.sum(x).alias(x) for x in ("_u", "_i", "_m", "_in")])
-            .collect()
-        )
-        touched = [tuple(r[p] for p in pcols) for r in parts]
+        moves = F.col("_tf") & ~_all(*[F.col(p).eqNullSafe(F.col(f"n_{p}")) for p in pcols])
+        if n <= DRIVER_PLAN_MAX_KEYS:
+            plan = _plan_small(c, flagged, moves, pcols)
+        else:
+            plan = _plan_large(c, flagged, moves, pcols, side)
+        new = plan.new.persist(StorageLevel.MEMORY_AND_DISK)
+        touched, inserted, updated, maybe_empty = plan.touched, plan.inserted, plan.updated, plan.maybe_empty
         if not touched:
             return UpsertResult(0, 0, [])
-        inserted = sum(r["_i"] for r in parts)
-        updated = sum(r["_u"] for r in parts)
         # A partition whose rows all move out, and which gains none, gets no output row; a
         # dynamic overwrite would leave its old files, so it is emptied explicitly.
-        maybe_empty = [tuple(r[p] for p in pcols) for r in parts if r["_m"] and not r["_i"] and not r["_in"]]
         emptied = []
         if maybe_empty:
             moved_keys = side(flagged.where(moves).select(ORDER_KEY).distinct())
@@ -210,6 +262,6 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int
         empty_partitions(spark, table.name, table.partition_by, emptied)
         return UpsertResult(inserted, updated, touched)
     finally:
-        if present is not None:
-            present.unpersist()
-        c.unpersist()
+        for df in (new, present, c):
+            if df is not None:
+                df.unpersist()
