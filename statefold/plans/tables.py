@@ -46,6 +46,11 @@ class OrdersTable:
         """The eleven order columns in declaration order."""
         return self.stored().select(*TABLE_COLUMNS)
 
+    def refresh(self) -> DataFrame:
+        """Drop cached file listings so rows another writer committed become visible."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.read()
+
     @property
     def columns(self) -> list[str]:
         return self.stored().columns

@@ -8,11 +8,19 @@ a single object, invalid text) yield no rows and are reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statefold.functions.codec import STRICT_JSON_OPTIONS, order_fields, parse_raw
+from statefold.functions.codec import (
+    CORRUPT_COLUMN,
+    RAW_ORDER_SCHEMA,
+    STRICT_JSON_OPTIONS,
+    iso_date,
+    order_fields,
+    parse_raw,
+)
+from statefold.functions.schema import DATE_FIELDS, ORDER_FIELDS
 
 ELEMENTS = T.ArrayType(T.StringType())
 ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k not in ("columnNameOfCorruptRecord", "mode")}
@@ -51,3 +59,26 @@ def rejected_uploads(dumps: DataFrame, id_col: str = "dump_id") -> DataFrame:
         .otherwise(F.lit("cut off or invalid JSON array"))
     )
     return dumps.where(body_elements(F.col("body")).isNull()).select(id_col, "file_name", reason.alias("reason"))
+
+
+def read_order_files(spark: SparkSession, path: str) -> DataFrame:
+    """Order files on storage, each one multi-line JSON array of orders, read with Spark's
+    JSON reader: one row per element with the ten typed fields and the source file.
+
+    Files that do not parse (cut off, invalid) yield a single row with every field NULL and
+    ``corrupt`` set; callers report and drop those with :func:`split_corrupt_files`.
+    """
+    opts = {**STRICT_JSON_OPTIONS, "multiLine": "true"}
+    raw = spark.read.schema(RAW_ORDER_SCHEMA).options(**opts).json(path)
+    cols = [iso_date(F.col(f)).alias(f) if f in DATE_FIELDS else F.col(f) for f in ORDER_FIELDS]
+    return raw.select(
+        F.input_file_name().alias("file_name"), *cols, F.col(CORRUPT_COLUMN).isNotNull().alias("corrupt")
+    )
+
+
+def split_corrupt_files(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(order rows, names of files that did not parse as a whole)."""
+    whole_file_failure = F.col("corrupt")
+    for f in ORDER_FIELDS:
+        whole_file_failure = whole_file_failure & F.col(f).isNull()
+    return rows.where(~whole_file_failure).drop("corrupt"), rows.where(whole_file_failure).select("file_name").distinct()

@@ -112,3 +112,20 @@ def test_published_table_messages_decode_back(spark, data_dir):
     got = Counter(tuple(strict_json.decode(m["value"])[f] for f in ORDER_FIELDS) for m in msgs)
     assert got == Counter(r[:10] for r in stored_rows(spark, sf))
     assert all(isinstance(json.loads(m["value"]), dict) for m in msgs)
+
+
+def test_order_files_read_like_uploads(spark, data_dir):
+    """Upload bodies written out as files read back through Spark's multi-line JSON reader."""
+    from statefold.plans.workspace import new_workspace
+    from statefold.sources.dumps import parse_uploads, read_order_files, split_corrupt_files
+
+    sf = os.path.join(data_dir, "sf0.01")
+    ws = new_workspace(spark, "order_files")
+    dumps = jobs.load(spark, sf, "order_dumps")
+    good = parse_uploads(dumps).select("dump_id").distinct()
+    bodies = dumps.join(good, "dump_id").select("dump_id", "body")
+    bodies.write.partitionBy("dump_id").text(ws.path("files"))
+    rows, bad = split_corrupt_files(read_order_files(spark, ws.path("files")))
+    got = Counter(tuple(r[f] for f in ORDER_FIELDS) for r in rows.collect())
+    exp = Counter(tuple(r[f] for f in ORDER_FIELDS) for r in parse_uploads(dumps).collect())
+    assert got == exp and bad.count() == 0
