@@ -177,7 +177,11 @@ def _plan_small(c: DataFrame, flagged: DataFrame, moves: Column, pcols: list[str
         if r["_mv"]:
             counts[old][2] += r["_rows"]
             counts.setdefault(tuple(r[f"n_{p}"] for p in pcols), [0, 0, 0, 0])[3] += r["_rows"]
-    new = c.where(~F.col(ORDER_KEY).isin(sorted(present_keys))) if present_keys else c
+    if present_keys:
+        keys = c.sparkSession.createDataFrame([(k,) for k in sorted(present_keys)], f"{ORDER_KEY} STRING")
+        new = c.join(F.broadcast(keys), ORDER_KEY, "left_anti")
+    else:
+        new = c
     for r in new.groupBy(*[F.col(f"c_{p}").alias(p) for p in pcols]).count().collect():
         counts.setdefault(tuple(r[p] for p in pcols), [0, 0, 0, 0])[1] += r["count"]
     return _finish(new, counts)
