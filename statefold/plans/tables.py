@@ -20,12 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.functions.schema import ORDER_FIELDS, PARTITION_COLUMN, TABLE_COLUMNS, column_ddl
+from statefold.functions.schema import ORDER_FIELDS, ORDER_KEY, PARTITION_COLUMN, TABLE_COLUMNS, column_ddl
 from statefold.plans.workspace import session_conf
 
 POSITION_DDL = "STRUCT<partition: INT, offset: BIGINT>"
 TRACKING_COLUMNS = ["first_position", "last_position"]
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+# Parquet bloom filter on the key column: a key lookup skips row groups that cannot hold it.
+KEY_BLOOM_FILTER = "'parquet.bloom.filter.enabled#order_id' = 'true'"
 STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
@@ -75,7 +77,7 @@ def create_orders_table(
         )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (\n  {column_ddl(True, time_type)}{extra}\n)\n"
-        f"USING parquet\nPARTITIONED BY ({', '.join(partition_by)})"
+        f"USING parquet\nOPTIONS ({KEY_BLOOM_FILTER})\nPARTITIONED BY ({', '.join(partition_by)})"
     )
     existing_tracked = all(c in spark.table(name).columns for c in TRACKING_COLUMNS)
     return OrdersTable(spark, name, tuple(partition_by), existing_tracked)
@@ -114,12 +116,14 @@ def seed_orders(table: OrdersTable, rows: DataFrame) -> None:
 
 
 def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
-    """Rows clustered by partition values before a write, so each partition gets few files.
+    """Rows clustered by partition values before a write, so each partition gets few files,
+    and sorted by key inside each file.
 
     The ``rebalance`` hint lets adaptive execution split a large partition over several tasks
-    and merge small ones, so a hot category is not written by one task.
+    and merge small ones, so a hot category is not written by one task. Sorting by key keeps
+    each row group's key range narrow, so key lookups prune row groups by their statistics.
     """
-    return rows.hint("rebalance", *partition_by)
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, ORDER_KEY)
 
 
 def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_by=None) -> None:
