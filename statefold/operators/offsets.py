@@ -113,9 +113,9 @@ def dense_sequence(df: DataFrame, group_col: str, order_cols: list[str], out_col
 
     ``order_cols`` must be unique within a group. A range-partitioned sort spreads even a hot
     group over many tasks and keeps each task's rows in order; the row's index within its task
-    comes from ``monotonically_increasing_id``. A small table of per-task counts
-    (tasks x groups rows) then turns task-local numbers into gap-free global ones. The sorted
-    frame is checkpointed so both uses see the same task assignment.
+    comes from ``monotonically_increasing_id``. A table of per-task counts (at most tasks x
+    groups rows, broadcast by Spark when small) then turns task-local numbers into gap-free
+    global ones. The sorted frame is checkpointed so both uses see the same task assignment.
     """
     n = max(1, df.sparkSession.sparkContext.defaultParallelism)
     sorted_df = (
@@ -128,6 +128,6 @@ def dense_sequence(df: DataFrame, group_col: str, order_cols: list[str], out_col
     counts = sorted_df.groupBy("_task", group_col).agg(F.min("_idx").alias("_lo"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = sorted_df.join(F.broadcast(bases), ["_task", group_col], "inner")
+    numbered = sorted_df.join(bases, ["_task", group_col], "inner")
     seq = F.col("_base") + F.col("_idx") - F.col("_lo")
     return numbered.withColumn(out_col, seq.cast("bigint")).drop("_task", "_idx", "_lo", "_base")

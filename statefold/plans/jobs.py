@@ -437,18 +437,21 @@ def republish_log_keyed(spark: SparkSession, sf_dir: str, partitions: int = 8) -
 
 
 def parse_order_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order records of every complete uploaded array, one row per element."""
+    """Order records of every complete uploaded array, one row per element; uploads that are
+    not one complete array are reported to the job's own folder."""
+    ws = new_workspace(spark, "parse_order_dumps")
     dumps = load(spark, sf_dir, "order_dumps")
-    report_rejected_uploads(dumps)
+    report_rejected_uploads(dumps, ws.path("rejected_uploads"))
     return parse_uploads(dumps)
 
 
-def report_rejected_uploads(dumps: DataFrame, path: str | None = None) -> None:
-    rejected = rejected_uploads(dumps)
-    if path:
-        rejected.write.mode("append").parquet(path)
-    for r in rejected.limit(100).collect():
-        log.warning("upload %s (%s) not loaded: %s", r["dump_id"], r["file_name"], r["reason"])
+def report_rejected_uploads(dumps: DataFrame, path: str) -> int:
+    """Write every upload that is not one complete JSON array, with the reason, to ``path``."""
+    rejected_uploads(dumps).write.mode("append").parquet(path)
+    n = dumps.sparkSession.read.parquet(path).count()
+    if n:
+        log.warning("%d uploads were not one complete JSON array; see %s", n, path)
+    return n
 
 
 def ingest_order_dumps(spark: SparkSession, sf_dir: str, at: datetime | None = None) -> DataFrame:
