@@ -14,18 +14,18 @@ ORDER_TOPIC = "shop.order-events"
 
 # The ten order fields, in declaration order, with their Spark types and column comments.
 ORDER_FIELD_SPECS: list[tuple[str, T.DataType, str]] = [
-    ("order_id", T.StringType(), "Unique identifier for the order"),
-    ("user_id", T.StringType(), "Unique identifier for the user"),
-    ("product_id", T.StringType(), "Unique identifier for the product"),
-    ("product_name", T.StringType(), "Name of the product"),
-    ("category", T.StringType(), "Category of the product"),
-    ("price", T.DoubleType(), "Price of a single unit"),
-    ("quantity", T.IntegerType(), "Quantity of the product ordered"),
-    ("order_date", T.DateType(), "Date when the order was placed"),
-    ("order_status", T.StringType(), "Current status of the order"),
-    ("delivery_date", T.DateType(), "Date when the order was delivered"),
+    ("order_id", T.StringType(), "Order key; events and rows of one order share it"),
+    ("user_id", T.StringType(), "Customer who placed the order"),
+    ("product_id", T.StringType(), "Product ordered"),
+    ("product_name", T.StringType(), "Product name as ordered"),
+    ("category", T.StringType(), "Product category; the partition column"),
+    ("price", T.DoubleType(), "Price per unit"),
+    ("quantity", T.IntegerType(), "Units ordered"),
+    ("order_date", T.DateType(), "Day the order was placed"),
+    ("order_status", T.StringType(), "Latest status the order reported"),
+    ("delivery_date", T.DateType(), "Day the order was, or is due to be, delivered"),
 ]
-UPDATED_TIME_COMMENT = "Date when the order was updated"
+UPDATED_TIME_COMMENT = "When a merge last wrote the row"
 
 ORDER_KEY = "order_id"
 ORDER_FIELDS: list[str] = [name for name, _, _ in ORDER_FIELD_SPECS]

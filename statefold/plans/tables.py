@@ -72,8 +72,8 @@ def create_orders_table(
     extra = ""
     if tracked:
         extra = (
-            f",\n  first_position {POSITION_DDL} COMMENT 'Log position of the event that set the kept fields'"
-            f",\n  last_position {POSITION_DDL} COMMENT 'Log position of the event that set the overwritten fields'"
+            f",\n  first_position {POSITION_DDL} COMMENT 'Log position behind the kept fields'"
+            f",\n  last_position {POSITION_DDL} COMMENT 'Log position behind status and delivery date'"
         )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (\n  {column_ddl(True, time_type)}{extra}\n)\n"

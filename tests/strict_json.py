@@ -1,4 +1,4 @@
-"""A plain-Python strict decoder of order payloads, used as the brute-force reference."""
+"""A plain-Python strict decoder of order payloads, used as the brute-force check."""
 
 import datetime as dt
 import json

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Every job with an expected-rows SQL file returns the same rows as that SQL run in DuckDB."""
 
 import os
 from pathlib import Path
@@ -16,7 +16,7 @@ TOP_K = {"recent_top_k", "recent_after_merge"}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_dir, name, folder):
+def test_job_matches_expected_sql(spark, data_dir, name, folder):
     sf_dir = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, sf_dir)
     sql = (SQL_DIR / f"{name}.sql").read_text()

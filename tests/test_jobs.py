@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, against brute-force versions of their rules."""
+"""Jobs without an expected-rows SQL file, against brute-force versions of their rules."""
 
 import datetime as dt
 import json
