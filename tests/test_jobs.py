@@ -129,3 +129,14 @@ def test_order_files_read_like_uploads(spark, data_dir):
     got = Counter(tuple(r[f] for f in ORDER_FIELDS) for r in rows.collect())
     exp = Counter(tuple(r[f] for f in ORDER_FIELDS) for r in parse_uploads(dumps).collect())
     assert got == exp and bad.count() == 0
+
+
+def test_merged_table_transform_equals_written_merge(spark, data_dir):
+    """The single-plan merge (no writes) gives the rows the partition-rewriting merge writes."""
+    from statefold.operators.merge import merged_table
+
+    sf = os.path.join(data_dir, "odd")
+    view = merged_table(jobs.stored_orders(spark, sf), jobs.staged_changes(spark, sf), jobs.at_literal(None))
+    assert Counter(tuple(r) for r in view.select(*TABLE_COLUMNS).collect()) == Counter(
+        tuple(r) for r in jobs.merge_staged_batch(spark, sf).collect()
+    )
