@@ -21,7 +21,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statefold.functions.codec import (
@@ -540,3 +540,32 @@ def batch_changes(events: DataFrame, batch_col: str, key: str = "order_id") -> D
         )
         .select(F.col(batch_col).cast("int").alias(batch_col), "events", "distinct_keys", "inserted", "updated")
     )
+
+
+REJECT_REASONS = ["null payload", "empty payload", "not one JSON object", "no order_id"]
+
+
+def rejects_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order messages without a usable order id, counted per reason, to watch producer quality.
+
+    Reasons: a NULL payload, an empty one, a payload that is not one JSON object (invalid,
+    truncated, an array or a bare value), or an object whose ``order_id`` is missing, null or
+    named in the wrong case. One row per reason that occurs, with its share of the topic's
+    distinct messages. A single aggregation with partial counts per task.
+    """
+    msgs = order_messages(spark, sf_dir)
+    text = payload_text(F.col("value"))
+    parsed = msgs.select(text.alias("_text"), date_texts(text).alias("_v"), parse_raw(text).alias("_raw"))
+    reason = (
+        F.when(F.col("_text").isNull(), F.lit(REJECT_REASONS[0]))
+        .when(F.col("_text") == F.lit(""), F.lit(REJECT_REASONS[1]))
+        .when(~is_strict_object(F.col("_v"), F.col("_text")), F.lit(REJECT_REASONS[2]))
+        .when(F.col("_raw.order_id").isNull(), F.lit(REJECT_REASONS[3]))
+    )
+    tagged = parsed.select(reason.alias("reason"))
+    counts = tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    # The window runs over the handful of reason rows only (five at most).
+    total = F.sum("messages").over(Window.partitionBy())
+    return counts.select(
+        "reason", F.col("messages").cast("bigint"), (F.col("messages") / total).alias("share")
+    ).where(F.col("reason").isNotNull())
