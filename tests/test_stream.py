@@ -90,3 +90,33 @@ def test_read_stream_is_each_message_once(spark, sf):
     exp = jobs.order_messages(spark, sf)
     assert got.count() == exp.count() == got.select("partition", "offset").distinct().count()
     assert got.exceptAll(exp).count() == 0
+
+
+class CrashAfterMerge(Exception):
+    """Raised on purpose to stop a stream between its merge and its commit."""
+
+
+def test_restart_after_a_failed_batch_replays_it_harmlessly(spark, sf):
+    """A batch that fails after its merge is replayed on restart; the table ends up as if
+    nothing had failed."""
+    ws = new_workspace(spark, "stream_crash")
+    ingest = stream_jobs._ingest(spark, sf, ws)
+    write_replay_segments(jobs.load(spark, sf, "order_log"), ws.path("log"), max_messages_per_file=200)
+    original = ingest.process
+    calls = []
+
+    def failing(batch, batch_id):
+        original(batch, batch_id)
+        calls.append(batch_id)
+        if batch_id == 1 and calls.count(1) == 1:
+            raise CrashAfterMerge("stopped after merging batch 1")
+
+    ingest.process = failing
+    query = ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint"))
+    with pytest.raises(Exception):
+        run_to_end(query, True, ingest)
+    ingest.process = original
+    run_to_end(ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint")), True, ingest)
+    assert table_rows(ingest.table.read()) == expected_table(spark, sf)
+    progress = spark.table(ingest.progress_table).where("batch_id = 1").count()
+    assert progress == 2
