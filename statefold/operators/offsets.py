@@ -131,3 +131,33 @@ def dense_sequence(df: DataFrame, group_col: str, order_cols: list[str], out_col
     numbered = sorted_df.join(bases, ["_task", group_col], "inner")
     seq = F.col("_base") + F.col("_idx") - F.col("_lo")
     return numbered.withColumn(out_col, seq.cast("bigint")).drop("_task", "_idx", "_lo", "_base")
+
+
+def late_arrivals(log: DataFrame, range_size: int = GAP_RANGE) -> DataFrame:
+    """Messages whose producer timestamp is older than that of a message with a smaller offset
+    in the same topic and partition: they arrived late. ``newest_before`` is the latest
+    timestamp seen before them in offset order, ``late_seconds`` how far they lag it.
+
+    A running maximum over offset order is computed per fixed offset range, and each range
+    starts from the maximum of all earlier ranges (a small table of one row per range), so a
+    hot partition is never sorted in one task.
+    """
+    ids = log.select(*PARTITION_ID, "offset", "timestamp").dropDuplicates([*PARTITION_ID, "offset"])
+    ids = ids.withColumn("_r", F.floor(F.col("offset") / range_size))
+    inside = Window.partitionBy(*PARTITION_ID, "_r").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    within = ids.withColumn("_prev", F.max("timestamp").over(inside))
+    per_range = ids.groupBy(*PARTITION_ID, "_r").agg(F.max("timestamp").alias("_hi"))
+    earlier = Window.partitionBy(*PARTITION_ID).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(*PARTITION_ID, "_r", F.max("_hi").over(earlier).alias("_carry"))
+    seen = within.join(carry, [*PARTITION_ID, "_r"], "left").withColumn(
+        "newest_before", F.greatest("_prev", "_carry")
+    )
+    late = seen.where(F.col("timestamp") < F.col("newest_before"))
+    return late.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        "newest_before",
+        (F.col("newest_before").cast("double") - F.col("timestamp").cast("double")).alias("late_seconds"),
+    )

@@ -45,6 +45,7 @@ from statefold.operators.offsets import (
     consumer_lag as lag_per_partition,
     dense_sequence,
     from_offsets,
+    late_arrivals,
     offset_gaps,
     resume_offsets,
 )
@@ -569,3 +570,9 @@ def rejects_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.select(
         "reason", F.col("messages").cast("bigint"), (F.col("messages") / total).alias("share")
     ).where(F.col("reason").isNotNull())
+
+
+def late_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order messages that arrived after a message with a newer producer timestamp, with how
+    late they are: the cases where offset order and event time disagree."""
+    return late_arrivals(on_topic(load(spark, sf_dir, "order_log")))

@@ -118,3 +118,30 @@ def test_parse_uploads_match_brute_force(spark, data_dir, folder):
     assert {(r["dump_id"], r["item_index"]) for r in published} == set(got)
     for r in published:
         assert tuple(strict_json.decode(r["value"])[f] for f in ORDER_FIELDS) == got[(r["dump_id"], r["item_index"])]
+
+
+def brute_late(rows):
+    by = defaultdict(dict)
+    for t, p, o, ts in rows:
+        by[(t, p)][o] = ts
+    out = {}
+    for (t, p), offs in by.items():
+        newest = None
+        for o in sorted(offs):
+            ts = offs[o]
+            if newest is not None and ts < newest:
+                out[(t, p, o)] = (newest - ts).total_seconds()
+            newest = ts if newest is None or ts > newest else newest
+    return out
+
+
+@pytest.mark.parametrize("range_size", [5, 1 << 20])
+def test_late_arrivals_match_brute_force(spark, data_dir, range_size):
+    from statefold.operators.offsets import late_arrivals
+
+    sf = os.path.join(data_dir, "sf0.01")
+    log = jobs.load(spark, sf, "order_log")
+    rows = [tuple(r) for r in log.select("topic", "partition", "offset", "timestamp").collect()]
+    got = {(r["topic"], r["partition"], r["offset"]): round(r["late_seconds"], 3) for r in late_arrivals(log, range_size).collect()}
+    exp = {k: round(v, 3) for k, v in brute_late(rows).items()}
+    assert got == exp and len(got) > 0
