@@ -95,6 +95,18 @@ def order_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distinct_messages(on_topic(load(spark, sf_dir, "order_log")))
 
 
+def topic_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Messages of the order topic, copies included. Copies are equal in every column, so jobs
+    filter and project first and drop copies last, when only their own rows and columns are
+    left to shuffle."""
+    return on_topic(load(spark, sf_dir, "order_log"))
+
+
+def once_per_position(df: DataFrame) -> DataFrame:
+    """One row per (partition, offset) of the order topic."""
+    return df.dropDuplicates(["partition", "offset"])
+
+
 def decoded_messages(messages: DataFrame) -> DataFrame:
     """Envelope position and timestamp with the ten decoded order fields."""
     return decode_orders(messages, keep=["partition", "offset", "timestamp"])
@@ -295,13 +307,17 @@ def compact_orders_table(spark: SparkSession, sf_dir: str, rows_per_file: int =
 
 
 def decode_order_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each distinct order message decoded into ten typed columns, with its position."""
-    return decoded_messages(order_messages(spark, sf_dir))
+    """Each distinct order message decoded into ten typed columns, with its position.
+
+    Decoding runs before copies are dropped, so the shuffle carries typed columns rather than
+    the JSON payloads.
+    """
+    return once_per_position(decoded_messages(topic_messages(spark, sf_dir)))
 
 
 def parse_order_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two date fields of each message as JSON text and as parsed dates."""
-    msgs = order_messages(spark, sf_dir)
+    msgs = topic_messages(spark, sf_dir)
     text = payload_text(F.col("value"))
     parsed = msgs.select("partition", "offset", text.alias("_text"), date_texts(text).alias("_v"))
     objects = parsed.where(is_strict_object(F.col("_v"), F.col("_text")))
@@ -311,7 +327,7 @@ def parse_order_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
         json_string_or_null(F.col("_v.order_date")).alias("order_date_text"),
         json_string_or_null(F.col("_v.delivery_date")).alias("delivery_date_text"),
     )
-    return out.select(
+    return once_per_position(out).select(
         "partition",
         "offset",
         "order_date_text",
@@ -322,12 +338,14 @@ def parse_order_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def flag_corrupt_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order messages a strict decoder flags as corrupt, with their payload."""
-    msgs = order_messages(spark, sf_dir)
+    """Order messages a strict decoder flags as corrupt, with their payload. Only flagged
+    messages reach the shuffle that drops copies."""
+    msgs = topic_messages(spark, sf_dir)
     text = payload_text(F.col("value"))
     parsed = msgs.select("partition", "offset", text.alias("payload"), parse_raw(text).alias("_raw"))
     nonempty = parsed.where(F.col("payload").isNotNull() & (F.col("payload") != F.lit("")))
-    return nonempty.where(corrupt_flag(F.col("_raw"), F.col("payload"))).select("partition", "offset", "payload")
+    flagged = nonempty.where(corrupt_flag(F.col("_raw"), F.col("payload"))).select("partition", "offset", "payload")
+    return once_per_position(flagged)
 
 
 def rejected_messages(decoded_with_payload: DataFrame) -> DataFrame:
@@ -337,10 +355,11 @@ def rejected_messages(decoded_with_payload: DataFrame) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Order messages without a usable order id, written to their own folder."""
+    """Order messages without a usable order id, written to their own folder. Only rejected
+    messages reach the shuffle that drops copies."""
     ws = new_workspace(spark, "quarantine_rejects")
-    decoded = decode_orders(order_messages(spark, sf_dir), keep=["partition", "offset", "timestamp", "value"])
-    write_rejects(rejected_messages(decoded), ws.path("rejects"))
+    decoded = decode_orders(topic_messages(spark, sf_dir), keep=["partition", "offset", "timestamp", "value"])
+    write_rejects(once_per_position(rejected_messages(decoded)), ws.path("rejects"))
     return spark.read.parquet(ws.path("rejects")).select("partition", "offset", "timestamp", "payload")
 
 
@@ -554,16 +573,18 @@ def rejects_by_reason(spark: SparkSession, sf_dir: str) -> DataFrame:
     named in the wrong case. One row per reason that occurs, with its share of the topic's
     distinct messages. A single aggregation with partial counts per task.
     """
-    msgs = order_messages(spark, sf_dir)
+    msgs = topic_messages(spark, sf_dir)
     text = payload_text(F.col("value"))
-    parsed = msgs.select(text.alias("_text"), date_texts(text).alias("_v"), parse_raw(text).alias("_raw"))
+    parsed = msgs.select(
+        "partition", "offset", text.alias("_text"), date_texts(text).alias("_v"), parse_raw(text).alias("_raw")
+    )
     reason = (
         F.when(F.col("_text").isNull(), F.lit(REJECT_REASONS[0]))
         .when(F.col("_text") == F.lit(""), F.lit(REJECT_REASONS[1]))
         .when(~is_strict_object(F.col("_v"), F.col("_text")), F.lit(REJECT_REASONS[2]))
         .when(F.col("_raw.order_id").isNull(), F.lit(REJECT_REASONS[3]))
     )
-    tagged = parsed.select(reason.alias("reason"))
+    tagged = once_per_position(parsed.select("partition", "offset", reason.alias("reason")))
     counts = tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
     # The window runs over the handful of reason rows only (five at most).
     total = F.sum("messages").over(Window.partitionBy())
