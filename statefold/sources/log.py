@@ -90,11 +90,13 @@ def write_replay_segments(df: DataFrame, path: str, max_messages_per_file: int =
     messages per micro-batch, as ``maxOffsetsPerTrigger`` does on Kafka. The range
     partitioning splits a hot topic partition over many tasks.
     """
-    deduped = distinct_messages(df)
-    # Range partitions of about 90% of the cap, so most files are one nearly full batch.
-    n = max(1, -(-deduped.count() * 10 // (max_messages_per_file * 9)))
+    # Range partitions of about 90% of the cap, so most files are one nearly full batch. The
+    # range partitioning on the message id also co-locates copies, so dropping them needs no
+    # second shuffle.
+    n = max(1, -(-df.count() * 10 // (max_messages_per_file * 9)))
     (
-        deduped.repartitionByRange(n, *MESSAGE_ID)
+        df.repartitionByRange(n, *MESSAGE_ID)
+        .dropDuplicates(MESSAGE_ID)
         .sortWithinPartitions(*MESSAGE_ID)
         .write.mode("append")
         .option("maxRecordsPerFile", max_messages_per_file)
