@@ -40,6 +40,7 @@ from statefold.operators import lookups
 from statefold.operators.collapse import collapse_per_key
 from statefold.operators.delete import delete_keys
 from statefold.operators.merge import classify_keys, inserted_rows, updated_rows, upsert
+from statefold.operators.summary import create_summary_table, refresh_summary
 from statefold.operators.offsets import (
     checkpoint_positions,
     consumer_lag as lag_per_partition,
@@ -188,26 +189,15 @@ def encode_orders_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def category_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Maintain the per-category summary table: rows, distinct orders, units, revenue, rows per
-    status and the latest update, per stored category (NULL for none).
-
-    One ``groupBy`` with partial aggregation, so a large category is summed map-side first.
-    """
+    """Maintain the per-category summary table next to the orders table: rows, distinct
+    orders, units, revenue, rows per status and the latest update per category (NULL for
+    none). Built here for every category; the ingest stream refreshes only touched ones."""
     ws = new_workspace(spark, "category_summary")
-    orders = stored_orders(spark, sf_dir)
-    status = F.lower(F.trim(F.col("order_status")))
-    summary = orders.groupBy("category").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.round(F.sum(F.col("price") * F.col("quantity")), 2).alias("revenue"),
-        *[F.count_if(status == F.lit(s)).alias(s) for s in ("pending", "processing", "shipped", "completed", "cancelled")],
-        F.count_if(F.col("order_status").isNull()).alias("no_status"),
-        F.max("updated_time").alias("last_updated"),
-    )
+    table = seeded_orders(spark, sf_dir, ws)
     name = ws.table("category_summary")
-    summary.write.saveAsTable(name)
-    return spark.table(name)
+    create_summary_table(spark, name)
+    refresh_summary(table, name)
+    return spark.table(name).select("category", *[c for c in spark.table(name).columns if c != "category"])
 
 
 # ---------------------------------------------------------------- staged batch and the merge

@@ -123,7 +123,8 @@ def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str]) -> Da
     and merge small ones, so a hot category is not written by one task. Sorting by key keeps
     each row group's key range narrow, so key lookups prune row groups by their statistics.
     """
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, ORDER_KEY)
+    keys = [*partition_by, ORDER_KEY] if ORDER_KEY in rows.columns else list(partition_by)
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
 
 
 def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_by=None) -> None:

@@ -140,3 +140,28 @@ def test_merged_table_transform_equals_written_merge(spark, data_dir):
     assert Counter(tuple(r) for r in view.select(*TABLE_COLUMNS).collect()) == Counter(
         tuple(r) for r in jobs.merge_staged_batch(spark, sf).collect()
     )
+
+
+def test_category_summary_is_kept_current_by_the_stream(spark, data_dir):
+    """The stream refreshes only touched categories; the result equals a full rebuild."""
+    from statefold.operators.summary import category_stats, create_summary_table, refresh_summary
+    from statefold.plans.workspace import new_workspace
+    from statefold.sources.log import read_log_stream, write_replay_segments
+    from statefold.streaming import jobs as stream_jobs
+    from statefold.streaming.ingest import run_to_end
+
+    sf = os.path.join(data_dir, "sf0.001")
+    ws = new_workspace(spark, "summary_stream")
+    ingest = stream_jobs._ingest(spark, sf, ws)
+    ingest.summary_table = ws.table("category_summary")
+    create_summary_table(spark, ingest.summary_table)
+    refresh_summary(ingest.table, ingest.summary_table)
+    write_replay_segments(jobs.load(spark, sf, "order_log"), ws.path("log"), max_messages_per_file=300)
+    run_to_end(ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint")), True, ingest)
+    cols = ["category", "rows", "orders", "units", "revenue", "pending", "completed", "no_status", "last_updated"]
+    maintained = Counter(tuple(r) for r in spark.table(ingest.summary_table).select(*cols).collect())
+    rebuilt = Counter(tuple(r) for r in category_stats(ingest.table.read()).select(*cols).collect())
+    assert maintained == rebuilt
+    summary = jobs.category_summary(spark, sf)
+    assert summary.columns[0] == "category"
+    assert sum(r["rows"] for r in summary.collect()) == jobs.stored_orders(spark, sf).count()
