@@ -5,7 +5,7 @@ The package is a set of DataFrame transforms plus thin table, source and sink he
 - ``functions``  order schema, strict JSON decoding, date parsing, JSON encoding
 - ``sources``    message-log readers (batch, stream, from offsets), upload parsing, topic sinks
 - ``operators``  per-key collapse, key matching, upsert, delete, lookups, counts, top-k,
-                 checkpoint and offset analytics
+                 the per-category summary, checkpoint, offset and late-arrival analytics
 - ``plans``      catalog tables (create, seed, partition rewrite, compaction) and the batch jobs
 - ``streaming``  the ``foreachBatch`` ingest stream, its resume path and its batch metrics
 """
