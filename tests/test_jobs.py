@@ -165,3 +165,14 @@ def test_category_summary_is_kept_current_by_the_stream(spark, data_dir):
     summary = jobs.category_summary(spark, sf)
     assert summary.columns[0] == "category"
     assert sum(r["rows"] for r in summary.collect()) == jobs.stored_orders(spark, sf).count()
+
+
+def test_added_log_queries(spark, data_dir):
+    sf = os.path.join(data_dir, "odd")
+    reasons = jobs.rejects_by_reason(spark, sf).collect()
+    total = jobs.order_messages(spark, sf).count()
+    assert abs(sum(r["share"] for r in reasons) - sum(r["messages"] for r in reasons) / total) < 1e-9
+    late = jobs.late_messages(spark, sf)
+    assert late.columns == ["topic", "partition", "offset", "timestamp", "newest_before", "late_seconds"]
+    rows = late.collect()
+    assert rows and all(r["topic"] == "shop.order-events" and r["late_seconds"] > 0 for r in rows)
