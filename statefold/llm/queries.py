@@ -6,9 +6,13 @@ Each reads ``<folder>/<table>.parquet`` in full. Intermediate tables go to a fre
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from statefold.llm import decontamination, mixing, near_duplicates, quality_model, quality_rules, sharding
+from statefold.llm import (
+    decontamination, license_scan, mixing, near_duplicates, page_text, quality_model, quality_rules, secret_scan, sharding, token_counts,
+)
 from statefold.llm.common import new_folder, read_table
 
 SHARDS = 16
@@ -46,3 +50,29 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return quality_rules.judge_documents(docs, quality_rules.fit_line_model(docs, labels))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets, and how many of them look live or are widely copied examples."""
+    return secret_scan.scan_secrets(read_table(spark, folder, "documents"), new_folder(spark, "secrets"))
+
+
+def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def texts_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return page_text.extract_pages(pages, page_text.fit_block_weights(pages))
+
+
+def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count for the tokenizer ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
+
+    Each run starts a cache of its own, so its work doesn't depend on earlier runs. A service that
+    counts one corpus after another passes ``count_tokens`` a lasting folder.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer, new_folder(spark, "tokens") + "/cache")
