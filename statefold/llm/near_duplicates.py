@@ -168,14 +168,15 @@ def components(links: DataFrame, folder: str, most_rounds: int = 50) -> DataFram
     Rounds alternate two steps: each node hands its larger neighbours its smallest one, then its
     smaller neighbours. Every round is written as a table; the links become stars around the
     smallest node of each component in a number of rounds that grows with the logarithm of the
-    longest chain.
+    longest chain. Each node's smallest neighbour is written first, so that the join with it can be
+    split at nodes that have a large part of all links.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = stored(edges, folder, "links-0")
     before = None
     for number in range(1, most_rounds + 1):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), folder, f"least-{number}")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e"))
