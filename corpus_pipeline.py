@@ -39,13 +39,22 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id. Rows that repeat
-    an id are copies too."""
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Rows that repeat an id with the same text count as one document. Only the ids to drop are joined to
+    the texts, and only texts of repeated ids are compared.
+    """
     scratch = new_folder(spark, "pipeline-duplicates")
     with_key, seen = keyed(docs)
-    groups = near_duplicates.near_duplicates(seen, scratch)
-    kept = stored(groups.select(F.col("component_id").alias(KEY)).distinct(), scratch, "kept")
-    return with_key.join(kept, KEY, "left_semi").dropDuplicates([KEY]).select(docs.columns)
+    groups = near_duplicates.near_duplicates(seen, scratch).groupBy(F.col("doc_id").alias(KEY)).agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("rows")
+    )
+    groups = stored(groups.where("NOT first OR rows > 1"), scratch, "groups")
+    dropped = stored(groups.where("NOT first").select(KEY), scratch, "dropped")
+    repeated = stored(groups.where("first").select(KEY), scratch, "repeated")
+    firsts = with_key.join(dropped, KEY, "left_anti")
+    once = firsts.join(repeated, KEY, "left_anti")
+    return once.unionByName(firsts.join(repeated, KEY, "left_semi").dropDuplicates([KEY, "text"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,9 +73,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     scratch = new_folder(spark, "pipeline-mix")
     with_key, seen = keyed(docs)
-    taken = mixing.words_taken(mixing.mix_sources(seen, scratch)).where("copies > 0")
-    copies = stored(taken.groupBy(F.col("doc_id").alias(KEY)).agg(F.max("copies").alias("_copies")), scratch, "copies")
-    return with_key.join(copies, KEY).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    return mixing.repeat_documents(with_key, mixing.mix_sources(seen, scratch), scratch, key=KEY).select(docs.columns)
 
 
 def spread_over_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

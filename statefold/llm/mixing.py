@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statefold.llm.common import buckets_for, running_total, stored, word_count
+from statefold.llm.common import WORD, buckets_for, own_text, running_total, stored, word_count
 
 GOLDEN = 0.6180339887498949
 #: The unit interval is cut into this many cells, so that points find their source by an equi-join.
 CELLS = 1024
+SEED = 7
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, most: float) -> DataFrame:
@@ -77,8 +78,13 @@ def slot_schedule(sources: DataFrame, block_words: int) -> DataFrame:
     return ranked.unionByName(missed.select((F.lit(slots) + F.col("source_no")).alias("slot"), "source_no", F.lit(0).cast("bigint").alias("rank")))
 
 
+def lot(key: str, seed: int = SEED) -> Column:
+    """The number by which a source's documents are shuffled."""
+    return F.xxhash64(F.col(key), F.lit(seed))
+
+
 def mix_sources(
-    docs: DataFrame, folder: str, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2, block_words: int = 8192, seed: int = 7
+    docs: DataFrame, folder: str, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2, block_words: int = 8192, seed: int = SEED
 ) -> DataFrame:
     """The mix, piece by piece: which words of which document each slot takes.
 
@@ -98,9 +104,10 @@ def mix_sources(
     cut = stored(cut.withColumn("block", F.greatest(F.ceil(F.col("goal") / F.coalesce("slots", F.lit(1))), F.lit(1))), folder, "blocks")
 
     placed = sizes.withColumnRenamed("source", "_source").join(cut, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
-    shuffled = placed.withColumn("_lot", F.xxhash64("doc_id", F.lit(seed)))
+    # The order within a source is that of the hashes; a bucket is a range of them.
+    share_of_all = (F.col("lot") / float(1 << 64) + 0.5) * buckets_for(sizes)
     streamed = running_total(
-        shuffled, "source_no", F.pmod("_lot", F.lit(buckets_for(sizes))), ["_lot", "doc_id", "size", "row_no"], "size", "start"
+        placed.withColumn("lot", lot("doc_id", seed)), "source_no", F.floor(share_of_all), ["lot", "doc_id", "size", "row_no"], "size", "start"
     )
     # Each pass over the stream puts the document at another place of the endless repetition.
     again = F.sequence(F.lit(0), F.greatest(F.lit(0), F.least(F.lit(most - 1), F.floor((F.col("goal") - F.col("start") - 1) / F.greatest("source_size", F.lit(1))).cast("int"))))
@@ -125,3 +132,20 @@ def words_taken(mix: DataFrame) -> DataFrame:
         .agg(F.sum("words").alias("taken"), F.sum("starts").alias("copies"))
         .select("doc_id", "size", "source_size", "target", "taken", "copies")
     )
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame, folder: str, key: str = "doc_id", seed: int = SEED) -> DataFrame:
+    """The documents as often as they start in the mix, with their own columns.
+
+    A source is taken in the order of its documents' lots, over and over, so those up to some lot start
+    once more than those after it. One row per source says which lot and how often; the texts
+    themselves are not shuffled. Documents without words are in no mix. ``key`` names the id that the
+    mix was made with.
+    """
+    starts = mix.where("size > 0").groupBy("row_no", "doc_id", "source").agg(F.sum("starts").alias("copies"))
+    last = F.max(F.struct("copies", lot("doc_id", seed).alias("lot"), "doc_id")).alias("_last")
+    cuts = stored(starts.groupBy(F.col("source").alias("_source")).agg(last), folder, "cuts")
+    early = F.struct(lot(key, seed), F.col(key)) <= F.struct("_last.lot", "_last.doc_id")
+    copies = F.col("_last.copies") - F.when(early, 0).otherwise(1)
+    placed = docs.where(F.regexp(own_text(), F.lit(WORD))).join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+    return placed.withColumn("_copies", copies).where("_copies > 0").select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
