@@ -6,7 +6,7 @@ Decoding rules (one payload is one JSON object with the ten order fields):
 - A field is NULL when missing, JSON null or mistyped: ``quantity`` must be a JSON integer in
   the INT range, ``price`` a JSON number (an integer becomes a double).
 - A number for a string field becomes its text; strings are kept exactly, untrimmed.
-- Dates are ``yyyy-MM-dd``, optionally followed by ``T`` and a time that is dropped. Other
+- Dates are ``yyyy-MM-dd``, optionally followed by ``T`` and a time of day that is dropped. Other
   layouts, impossible dates and ``''`` give NULL.
 - A NULL, empty or non-object payload (invalid, truncated, single-quoted, an array, a bare
   value) gives all ten fields NULL. One mistyped field leaves the others intact.
@@ -38,8 +38,14 @@ STRICT_JSON_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
 }
 
-# yyyy-MM-dd, optionally followed by 'T' and a time part.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.+)?$"
+# yyyy-MM-dd, optionally followed by 'T' and a time of day, with or without a zone.
+ISO_DATE_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
+)
+
+# Appended to a text to see that nothing of it is left after its first JSON value.
+END_MARKER = "end of the text"
 
 # The wire schema: dates arrive as text and are parsed by iso_date(), so that only the
 # strict layout is accepted (Spark's own date fallback also takes '2026-3-5' or '2026-03').
@@ -73,17 +79,28 @@ def parse_raw(text: Column) -> Column:
     return F.from_json(text, RAW_ORDER_SCHEMA, STRICT_JSON_OPTIONS)
 
 
-def looks_like_object(text: Column) -> Column:
-    """True when the text, after leading white space, opens a JSON object."""
-    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+def is_one_value(text: Column) -> Column:
+    """True when the text is one complete JSON value and nothing else.
+
+    Spark's JSON functions ignore what follows the first value. Here the text and a marker are read as the
+    two elements of an array, which only works if the text is exactly one value.
+    """
+    options = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k not in ("columnNameOfCorruptRecord", "mode")}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')), T.ArrayType(T.StringType()), options)
+    return F.coalesce((F.size(both) == 2) & (F.try_element_at(both, F.lit(2)) == END_MARKER), F.lit(False))
+
+
+def is_one_object(text: Column) -> Column:
+    """True when the text is one JSON object, white space around it aside."""
+    return F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & is_one_value(text)
 
 
 def order_fields(raw: Column, text: Column) -> list[Column]:
     """The ten typed order columns from a parsed wire struct.
 
-    ``text`` guards payloads that Jackson silently reads as nothing (white space only).
+    ``text`` guards payloads that Jackson reads as nothing (white space only) or only in part.
     """
-    is_object = looks_like_object(text)
+    is_object = is_one_object(text)
     cols = []
     for name in ORDER_FIELDS:
         value = raw[name]
@@ -112,7 +129,7 @@ def corrupt_flag(raw: Column, text: Column) -> Column:
     """
     bad_dates = [raw[d].isNotNull() & iso_date(raw[d]).isNull() for d in DATE_FIELDS]
     return (
-        ~looks_like_object(text)
+        ~is_one_object(text)
         | raw.isNull()
         | raw[CORRUPT_COLUMN].isNotNull()
         | bad_dates[0]
@@ -133,7 +150,7 @@ def date_texts(text: Column) -> Column:
 def is_strict_object(parsed_variant_struct: Column, text: Column) -> Column:
     """True when the payload parsed as one JSON object (variant fields never mistype)."""
     return (
-        looks_like_object(text)
+        is_one_object(text)
         & parsed_variant_struct.isNotNull()
         & parsed_variant_struct[CORRUPT_COLUMN].isNull()
     )

@@ -16,6 +16,7 @@ from statefold.functions.codec import (
     CORRUPT_COLUMN,
     RAW_ORDER_SCHEMA,
     STRICT_JSON_OPTIONS,
+    is_one_value,
     iso_date,
     order_fields,
     parse_raw,
@@ -23,6 +24,7 @@ from statefold.functions.codec import (
 from statefold.functions.schema import DATE_FIELDS, ORDER_FIELDS
 
 ELEMENTS = T.ArrayType(T.StringType())
+VALUES = T.ArrayType(T.VariantType())
 ARRAY_OPTIONS = {k: v for k, v in STRICT_JSON_OPTIONS.items() if k not in ("columnNameOfCorruptRecord", "mode")}
 
 
@@ -34,8 +36,12 @@ def cleaned_body(body: Column) -> Column:
 def body_elements(body: Column) -> Column:
     """The array's elements as JSON text, or NULL when the body is not one complete array."""
     text = cleaned_body(body)
-    shaped = text.startswith("[") & text.endswith("]")
-    return F.when(shaped, F.from_json(text, ELEMENTS, ARRAY_OPTIONS))
+    shaped = text.startswith("[") & text.endswith("]") & is_one_value(text)
+    texts = F.from_json(text, ELEMENTS, ARRAY_OPTIONS)
+    # A string that holds an object's text reads like the object itself; its type tells them apart.
+    values = F.coalesce(F.from_json(text, VALUES, ARRAY_OPTIONS), F.array().cast(VALUES))
+    is_object = lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(True))
+    return F.when(shaped, F.zip_with(texts, values, lambda t, v: F.when(is_object(v), t)))
 
 
 def parse_uploads(dumps: DataFrame, id_col: str = "dump_id", keep: list[str] | None = None) -> DataFrame:

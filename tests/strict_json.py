@@ -6,7 +6,7 @@ import re
 
 from statefold.functions.schema import ORDER_FIELDS
 
-DATE_RE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T.+)?$")
+DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -27,12 +27,16 @@ def parse_object(payload):
 
 
 def iso_date(v):
-    if isinstance(v, str) and DATE_RE.match(v):
-        try:
-            return dt.date.fromisoformat(v[:10])
-        except ValueError:
+    """The day of a text that is a day, or a day, ``T`` and a time of at least hours and minutes."""
+    if not isinstance(v, str):
+        return None
+    day, sign, time = v.partition("T")
+    try:
+        if not DAY.fullmatch(day) or (sign and (":" not in time or not dt.time.fromisoformat(time))):
             return None
-    return None
+        return dt.date.fromisoformat(day)
+    except ValueError:
+        return None
 
 
 def field_value(name, v):
