@@ -96,7 +96,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = 12000) ->
 
     sample = labelled_sample(docs, labels, most).select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"), "text")
     rows = sample.mapInArrow(of_batches, "doc_id bigint, quality int, x array<double>").toArrow().sort_by("doc_id")
-    return fit_trees(np.array(rows["x"].to_pylist(), dtype=float).reshape(len(rows), -1), np.array(rows["quality"].to_pylist(), dtype=float))
+    return fit_trees(np.array(rows["x"].to_pylist(), dtype=float), np.array(rows["quality"].to_pylist(), dtype=float))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -75,4 +75,5 @@ def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     counts one corpus after another passes ``count_tokens`` a lasting folder.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer, new_folder(spark, "tokens") + "/cache")
+    scratch = new_folder(spark, "tokens")
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer, f"{scratch}/cache", scratch)

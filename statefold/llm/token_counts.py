@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statefold.llm.common import stored
+
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
 #: Remembered words per worker; when full, the memory starts over.
 MOST_WORDS = 400_000
@@ -91,7 +93,7 @@ def encode_missing(docs: DataFrame, tokenizer: str, cache: str) -> None:
     spark = docs.sparkSession
     version = tokenizer_version(tokenizer)
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)  # the folder exists from now on
-    stored = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version).select("digest")
+    known = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version).select("digest")
     text = F.coalesce("text", F.lit(""))
     distinct = docs.select(digest(text).alias("digest"), text.alias("text")).groupBy("digest").agg(F.first("text").alias("text"))
     spark.sparkContext.addFile(tokenizer)
@@ -107,19 +109,20 @@ def encode_missing(docs: DataFrame, tokenizer: str, cache: str) -> None:
                 [pa.array([version] * len(counts), pa.string()), batch.column(0), pa.array(counts, pa.int64())], ["tokenizer", "digest", "n_tokens"]
             )
 
-    distinct.join(stored, "digest", "left_anti").mapInArrow(of_batches, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    distinct.join(known, "digest", "left_anti").mapInArrow(of_batches, CACHE_SCHEMA).write.mode("append").parquet(cache)
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 2048) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, cache: str, folder: str, limit: int = 2048) -> DataFrame:
     """Per row doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens).
 
     ``tokenizer`` is the path of a tokenizer file on the machine that submits the job, ``cache`` a folder that
-    all executors share. A missing text counts as empty and has 0 tokens.
+    all executors share and that lasts, ``folder`` one for this run. A missing text counts as empty and has 0 tokens.
     """
     encode_missing(docs, tokenizer, cache)
-    stored = docs.sparkSession.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == tokenizer_version(tokenizer))
-    # Two jobs that ran at the same time may both have stored a text.
-    counts = stored.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    known = docs.sparkSession.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == tokenizer_version(tokenizer))
+    # Two jobs that ran at the same time may both have stored a text. The counts are written before they
+    # are joined, so that Spark can split the join at a text that has a large part of all rows.
+    counts = stored(known.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")), folder, "counts")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), digest(text).alias("digest"))
     return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
