@@ -22,6 +22,19 @@ def position_of(order_by: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_by])
 
 
+def supersedes(new: Column, old: Column) -> Column:
+    """True when the event at log position ``new``, merged later, replaces the one at ``old``.
+
+    Offsets order events of one log partition only; from another partition the later merge wins.
+    """
+    return (new["partition"] != old["partition"]) | (new["offset"] > old["offset"])
+
+
+def precedes(new: Column, old: Column) -> Column:
+    """True when ``new`` is an earlier event of the same log partition than ``old``."""
+    return (new["partition"] == old["partition"]) & (new["offset"] < old["offset"])
+
+
 def collapse_per_key(
     events: DataFrame,
     order_by: list[str],
@@ -54,3 +67,28 @@ def collapse_per_key(
         F.col("_last")["p"].alias("last_position"),
         "events",
     )
+
+
+def collapse_batches(changes: DataFrame) -> DataFrame:
+    """One change per key from the collapsed changes of several batches, as if they were merged in turn.
+
+    ``changes`` has the columns of :func:`collapse_per_key` with ``batch_id`` and ``changed_at``, and one
+    row per key and batch, so a key's list is never longer than the number of batches.
+    """
+    first = F.struct("batch_id", *KEPT_FIELDS, "first_position")
+    last = F.struct("batch_id", *OVERWRITTEN_FIELDS, "last_position", "changed_at")
+
+    def in_turn(side: Column, position: str, replaces) -> Column:
+        steps = F.array_sort(F.collect_list(side))
+        return F.reduce(
+            steps, F.get(steps, F.lit(0)), lambda kept, new: F.when(replaces(new[position], kept[position]), new).otherwise(kept)
+        )
+
+    merged = changes.groupBy(ORDER_KEY).agg(
+        in_turn(first, "first_position", precedes).alias("_first"), in_turn(last, "last_position", supersedes).alias("_last")
+    )
+    return merged.select(
+        ORDER_KEY,
+        *[F.col("_first")[c].alias(c) for c in [*KEPT_FIELDS, "first_position"]],
+        *[F.col("_last")[c].alias(c) for c in [*OVERWRITTEN_FIELDS, "last_position", "changed_at"]],
+    )

@@ -30,6 +30,6 @@ def delete_keys(table: OrdersTable, keys: DataFrame, key: str = ORDER_KEY) -> li
         return []
     remaining = without_keys(stored.where(partition_predicate(table.partition_by, touched)), doomed_keys, key)
     survivors = {tuple(r[p] for p in pcols) for r in remaining.select(*pcols).distinct().collect()}
-    overwrite_partitions(spark, table.name, remaining, table.partition_by)
+    overwrite_partitions(table.name, remaining, table.partition_by)
     empty_partitions(spark, table.name, table.partition_by, [t for t in touched if t not in survivors])
     return touched

@@ -8,11 +8,12 @@ Rules (keys compare as exact text; NULL never matches):
 - All other rows, repeated and NULL-key rows included, stay as they are.
 
 On a table with bookkeeping positions a change only applies when it is newer than what the
-row already holds, so replays and late arrivals are no-ops.
+row already holds, so replays and late arrivals are no-ops. Offsets only compare within one log
+partition; between partitions the change that is merged later wins.
 
-The batch side is small next to the table. The upsert first probes the table's key column
-with the batch keys (broadcast when the batch's size is checked to be small), learns which
-partitions hold rows that change, and rewrites only those partitions.
+The upsert first probes the table's key column with the batch keys, learns which partitions
+hold rows that change, and rewrites only those. The batch is cached before it is joined, so
+Spark knows its exact size and broadcasts it only when it is small.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.schema import KEPT_FIELDS, ORDER_KEY, OVERWRITTEN_FIELDS, TABLE_COLUMNS
+from statefold.operators.collapse import precedes, supersedes
 from statefold.plans.tables import (
     TRACKING_COLUMNS,
     OrdersTable,
@@ -33,11 +35,6 @@ from statefold.plans.tables import (
     partition_predicate,
 )
 
-# Largest batch, in collapsed keys, that is broadcast to the table side of a join.
-BROADCAST_MAX_KEYS = 1_000_000
-# Largest batch whose probe summary is planned on the driver (stream batches are far smaller).
-DRIVER_PLAN_MAX_KEYS = 10_000
-
 
 def classify_keys(source: DataFrame, target: DataFrame, key: str = ORDER_KEY) -> DataFrame:
     """Each distinct non-NULL key of either side as 'matched', 'source_only' or 'target_only',
@@ -63,10 +60,11 @@ def _all(*conds: Column) -> Column:
     return out
 
 
-def _prefixed(changes: DataFrame) -> DataFrame:
-    cols = [ORDER_KEY] + KEPT_FIELDS + OVERWRITTEN_FIELDS + ["first_position", "last_position"]
+def _prefixed(changes: DataFrame, at: Column) -> DataFrame:
+    """The changes with every column but the key prefixed, and the time each is made at."""
+    cols = KEPT_FIELDS + OVERWRITTEN_FIELDS + TRACKING_COLUMNS
     return changes.select(
-        F.col(ORDER_KEY), *[F.col(c).alias(f"c_{c}") for c in cols if c != ORDER_KEY]
+        F.col(ORDER_KEY), *[F.col(c).alias(f"c_{c}") for c in cols], at.alias("c_updated_time")
     ).withColumn("c_category", normalized_category(F.col("c_category")))
 
 
@@ -75,197 +73,116 @@ def _guards(tracked: bool) -> tuple[Column, Column]:
     hit = F.col("c_last_position").isNotNull()
     if not tracked:
         return hit, F.lit(False)
-    take_last = hit & (F.col("last_position").isNull() | (F.col("c_last_position") > F.col("last_position")))
-    take_first = (
-        hit & F.col("first_position").isNotNull() & (F.col("c_first_position") < F.col("first_position"))
-    )
+    take_last = hit & (F.col("last_position").isNull() | supersedes(F.col("c_last_position"), F.col("last_position")))
+    take_first = hit & F.col("first_position").isNotNull() & precedes(F.col("c_first_position"), F.col("first_position"))
     return take_last, take_first
 
 
-def _apply(joined: DataFrame, at: Column, tracked: bool, columns: list[str]) -> DataFrame:
+def _apply(joined: DataFrame, tracked: bool, columns: list[str]) -> DataFrame:
     """Stored rows left-joined with their (prefixed) change, after the update rules."""
     take_last, take_first = _guards(tracked)
     out = {}
     for c in columns:
-        if c in KEPT_FIELDS:
+        if c in KEPT_FIELDS or c == "first_position":
             out[c] = F.when(take_first, F.col(f"c_{c}")).otherwise(F.col(c))
-        elif c in OVERWRITTEN_FIELDS:
+        elif c in OVERWRITTEN_FIELDS or c in ("updated_time", "last_position"):
             out[c] = F.when(take_last, F.col(f"c_{c}")).otherwise(F.col(c))
-        elif c == "updated_time":
-            out[c] = F.when(take_last, at).otherwise(F.col(c))
-        elif c == "first_position":
-            out[c] = F.when(take_first, F.col("c_first_position")).otherwise(F.col(c))
-        elif c == "last_position":
-            out[c] = F.when(take_last, F.col("c_last_position")).otherwise(F.col(c))
         else:
             out[c] = F.col(c)
     return joined.select(*[v.alias(k) for k, v in out.items()])
 
 
-def _inserts(new: DataFrame, at: Column, columns: list[str]) -> DataFrame:
-    out = []
-    for c in columns:
-        if c == ORDER_KEY:
-            out.append(F.col(ORDER_KEY))
-        elif c == "updated_time":
-            out.append(at.alias(c))
-        else:
-            out.append(F.col(f"c_{c}").alias(c))
-    return new.select(*out)
+def _inserts(new: DataFrame, columns: list[str]) -> DataFrame:
+    return new.select(*[F.col(c) if c == ORDER_KEY else F.col(f"c_{c}").alias(c) for c in columns])
 
 
 def updated_rows(stored: DataFrame, changes: DataFrame, at: Column, tracked: bool = False) -> DataFrame:
     """Stored rows whose key is in the batch, as they are after the upsert."""
-    c = _prefixed(changes)
-    joined = stored.join(c, ORDER_KEY, "inner")
-    return _apply(joined, at, tracked, stored.columns)
+    return _apply(stored.join(_prefixed(changes, at), ORDER_KEY, "inner"), tracked, stored.columns)
 
 
 def inserted_rows(stored: DataFrame, changes: DataFrame, at: Column) -> DataFrame:
     """One row per batch key absent from the table, built from its collapsed change."""
-    c = _prefixed(changes)
-    new = c.join(stored.select(ORDER_KEY), ORDER_KEY, "left_anti")
-    return _inserts(new, at, TABLE_COLUMNS)
+    new = _prefixed(changes, at).join(stored.select(ORDER_KEY), ORDER_KEY, "left_anti")
+    return _inserts(new, TABLE_COLUMNS)
 
 
 def merged_table(stored: DataFrame, changes: DataFrame, at: Column, tracked: bool = False) -> DataFrame:
-    """The whole table after the upsert, as one declarative plan (full outer join)."""
-    c = _prefixed(changes)
-    joined = stored.join(c, ORDER_KEY, "left")
-    kept_rows = _apply(joined, at, tracked, stored.columns)
+    """The whole table after the upsert, as one declarative plan that writes nothing.
+
+    ``at`` is evaluated on the changes, so each may carry its own time.
+    """
+    c = _prefixed(changes, at)
+    kept_rows = _apply(stored.join(c, ORDER_KEY, "left"), tracked, stored.columns)
     new = c.join(stored.select(ORDER_KEY), ORDER_KEY, "left_anti")
-    return kept_rows.unionByName(_inserts(new, at, stored.columns))
+    return kept_rows.unionByName(_inserts(new, stored.columns))
 
 
 @dataclass
-class _Plan:
-    new: DataFrame
-    touched: list[tuple]
+class UpsertResult:
     inserted: int
     updated: int
-    maybe_empty: list[tuple]
-
+    partitions: list[tuple]
 
-def _finish(new: DataFrame, counts: dict[tuple, list[int]]) -> _Plan:
-    """counts: partition -> [updated, inserted, moved out, moved in]."""
-    touched = list(counts)
-    maybe_empty = [p for p, (u, i, m, mi) in counts.items() if m and not i and not mi]
-    return _Plan(
-        new, touched, sum(v[1] for v in counts.values()), sum(v[0] for v in counts.values()), maybe_empty
-    )
 
+def _effects(new: DataFrame, flagged: DataFrame, moves: Column, pcols: list[str]) -> DataFrame:
+    """Per partition: rows updated and inserted, and rows that move out of it or into it."""
+    names = ("updated", "inserted", "moved_out", "moved_in")
 
-def _plan_small(c: DataFrame, flagged: DataFrame, moves: Column, pcols: list[str]) -> _Plan:
-    """Touched partitions for a batch of at most DRIVER_PLAN_MAX_KEYS keys.
+    def effect(rows: DataFrame, prefix: str, **counts: Column) -> DataFrame:
+        return rows.select(
+            *[F.col(f"{prefix}{p}").alias(p) for p in pcols], *[counts.get(n, F.lit(0)).alias(n) for n in names]
+        )
 
-    The probe result is summarised per key and partition (at most a few rows per batch key)
-    and read in one action; the new keys are the batch keys it lacks.
-    """
-    summary = (
-        flagged.groupBy(ORDER_KEY, *pcols, *[f"n_{p}" for p in pcols], "_tl", "_tf")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.max(moves.cast("int")).alias("_mv"))
-        .collect()
-    )
-    counts: dict[tuple, list[int]] = {}
-    present_keys = set()
-    for r in summary:
-        present_keys.add(r[ORDER_KEY])
-        if not (r["_tl"] or r["_tf"]):
-            continue
-        old = tuple(r[p] for p in pcols)
-        counts.setdefault(old, [0, 0, 0, 0])[0] += r["_rows"]
-        if r["_mv"]:
-            counts[old][2] += r["_rows"]
-            counts.setdefault(tuple(r[f"n_{p}"] for p in pcols), [0, 0, 0, 0])[3] += r["_rows"]
-    if present_keys:
-        keys = c.sparkSession.createDataFrame([(k,) for k in sorted(present_keys)], f"{ORDER_KEY} STRING")
-        new = c.join(F.broadcast(keys), ORDER_KEY, "left_anti")
-    else:
-        new = c
-    for r in new.groupBy(*[F.col(f"c_{p}").alias(p) for p in pcols]).count().collect():
-        counts.setdefault(tuple(r[p] for p in pcols), [0, 0, 0, 0])[1] += r["count"]
-    return _finish(new, counts)
-
-
-def _plan_large(c: DataFrame, flagged: DataFrame, moves: Column, pcols: list[str], side) -> _Plan:
-    """Touched partitions of a large batch, computed in Spark with one action."""
-    new = c.join(side(flagged.select(ORDER_KEY).distinct()), ORDER_KEY, "left_anti")
-    zero, one = F.lit(0), F.lit(1)
-    changed = flagged.where(F.col("_tl") | F.col("_tf"))
+    one = F.lit(1)
     parts = (
-        changed.select(*pcols, one.alias("_u"), zero.alias("_i"), F.when(moves, 1).otherwise(0).alias("_m"), zero.alias("_in"))
-        .unionByName(
-            flagged.where(moves).select(
-                *[F.col(f"n_{p}").alias(p) for p in pcols], zero.alias("_u"), zero.alias("_i"), zero.alias("_m"), one.alias("_in")
-            )
-        )
-        .unionByName(
-            new.select(*[F.col(f"c_{p}").alias(p) for p in pcols], zero.alias("_u"), one.alias("_i"), zero.alias("_m"), zero.alias("_in"))
-        )
-        .groupBy(*pcols)
-        .agg(*[F.sum(x).alias(x) for x in ("_u", "_i", "_m", "_in")])
-        .collect()
+        effect(flagged.where("_take_last OR _take_first"), "", updated=one, moved_out=moves.cast("int"))
+        .unionByName(effect(flagged.where(moves), "c_", moved_in=one))
+        .unionByName(effect(new, "c_", inserted=one))
     )
-    counts = {tuple(r[p] for p in pcols): [r["_u"], r["_i"], r["_m"], r["_in"]] for r in parts}
-    return _finish(new, counts)
+    return parts.groupBy(*pcols).agg(*[F.sum(n).alias(n) for n in names])
 
 
-@dataclass
-class UpsertResult:
-    inserted: int
-    updated: int
-    partitions: list[tuple]
-
-
-def upsert(table: OrdersTable, changes: DataFrame, at: Column, changes_rows: int | None = None) -> UpsertResult:
+def upsert(table: OrdersTable, changes: DataFrame, at: Column) -> UpsertResult:
     """Merge a collapsed batch (one row per key) into ``table``, rewriting only the partitions
-    that hold changed or new rows. An empty or no-op batch writes nothing."""
-    spark = table.spark
+    that hold changed or new rows. An empty or no-op batch writes nothing.
+
+    ``at`` is evaluated on the changes, so each may carry its own time.
+    """
     stored = table.stored()
-    tracked = table.tracked
     pcols = list(table.partition_by)
-    at = at.cast(table.time_type())
-
-    c = _prefixed(changes).persist(StorageLevel.MEMORY_AND_DISK)
-    present = new = None
+    c = _prefixed(changes, at.cast(table.time_type())).persist(StorageLevel.MEMORY_AND_DISK)
+    present = None
     try:
-        n = c.count() if changes_rows is None else changes_rows
-        small = n <= BROADCAST_MAX_KEYS
-
-        def side(df: DataFrame) -> DataFrame:
-            # The batch, and what the table holds for its keys, are at most n rows.
-            return F.broadcast(df) if small else df
-
-        probe_cols = [ORDER_KEY, *pcols] + (TRACKING_COLUMNS if tracked else [])
-        probe = c.select(
-            ORDER_KEY, "c_last_position", "c_first_position", *[F.col(f"c_{p}").alias(f"n_{p}") for p in pcols]
-        )
-        present = stored.select(*probe_cols).join(side(probe), ORDER_KEY, "inner").persist(StorageLevel.MEMORY_AND_DISK)
-        take_last, take_first = _guards(tracked)
-        flagged = present.select("*", take_last.alias("_tl"), take_first.alias("_tf"))
-        moves = F.col("_tf") & ~_all(*[F.col(p).eqNullSafe(F.col(f"n_{p}")) for p in pcols])
-        if n <= DRIVER_PLAN_MAX_KEYS:
-            plan = _plan_small(c, flagged, moves, pcols)
-        else:
-            plan = _plan_large(c, flagged, moves, pcols, side)
-        new = plan.new.persist(StorageLevel.MEMORY_AND_DISK)
-        touched, inserted, updated, maybe_empty = plan.touched, plan.inserted, plan.updated, plan.maybe_empty
+        if not c.count():
+            return UpsertResult(0, 0, [])
+        probe = c.select(ORDER_KEY, "c_last_position", "c_first_position", *[f"c_{p}" for p in pcols])
+        keys = stored.select(ORDER_KEY, *pcols, *(TRACKING_COLUMNS if table.tracked else []))
+        present = keys.join(probe, ORDER_KEY, "inner").persist(StorageLevel.MEMORY_AND_DISK)
+        take_last, take_first = _guards(table.tracked)
+        flagged = present.select("*", take_last.alias("_take_last"), take_first.alias("_take_first"))
+        moves = F.col("_take_first") & ~_all(*[F.col(p).eqNullSafe(F.col(f"c_{p}")) for p in pcols])
+        new = c.join(present.select(ORDER_KEY), ORDER_KEY, "left_anti")
+        effects = {tuple(r[p] for p in pcols): r for r in _effects(new, flagged, moves, pcols).collect()}
+        touched = list(effects)
         if not touched:
             return UpsertResult(0, 0, [])
         # A partition whose rows all move out, and which gains none, gets no output row; a
         # dynamic overwrite would leave its old files, so it is emptied explicitly.
-        emptied = []
-        if maybe_empty:
-            moved_keys = side(flagged.where(moves).select(ORDER_KEY).distinct())
-            left = stored.where(partition_predicate(table.partition_by, maybe_empty)).join(moved_keys, ORDER_KEY, "left_anti")
-            kept = {tuple(r[p] for p in pcols) for r in left.select(*pcols).distinct().collect()}
-            emptied = [p for p in maybe_empty if p not in kept]
-        rows = stored.where(partition_predicate(table.partition_by, touched)).join(side(c), ORDER_KEY, "left")
-        out = _apply(rows, at, tracked, stored.columns).unionByName(_inserts(new, at, stored.columns))
-        overwrite_partitions(spark, table.name, out, table.partition_by)
-        empty_partitions(spark, table.name, table.partition_by, emptied)
-        return UpsertResult(inserted, updated, touched)
+        emptied = [p for p, r in effects.items() if r["moved_out"] and not r["inserted"] and not r["moved_in"]]
+        if emptied:
+            moved = flagged.where(moves).select(ORDER_KEY)
+            left = stored.where(partition_predicate(table.partition_by, emptied)).join(moved, ORDER_KEY, "left_anti")
+            kept = {tuple(r) for r in left.select(*pcols).distinct().collect()}
+            emptied = [p for p in emptied if p not in kept]
+        rows = stored.where(partition_predicate(table.partition_by, touched)).join(c, ORDER_KEY, "left")
+        out = _apply(rows, table.tracked, stored.columns).unionByName(_inserts(new, stored.columns))
+        overwrite_partitions(table.name, out, table.partition_by)
+        empty_partitions(table.spark, table.name, table.partition_by, emptied)
+        return UpsertResult(
+            sum(r["inserted"] for r in effects.values()), sum(r["updated"] for r in effects.values()), touched
+        )
     finally:
-        for df in (new, present, c):
+        for df in (present, c):
             if df is not None:
                 df.unpersist()

@@ -117,9 +117,8 @@ def dense_sequence(df: DataFrame, group_col: str, order_cols: list[str], out_col
     groups rows, broadcast by Spark when small) then turns task-local numbers into gap-free
     global ones. The sorted frame is checkpointed so both uses see the same task assignment.
     """
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
     sorted_df = (
-        df.repartitionByRange(n, group_col, *order_cols)
+        df.repartitionByRange(group_col, *order_cols)
         .sortWithinPartitions(group_col, *order_cols)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())

@@ -412,18 +412,20 @@ def stage_uncommitted_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace all staging rows with the decoded messages of the checkpoint's uncommitted batch."""
     ws = new_workspace(spark, "stage_uncommitted_batch")
     staging = ws.table("orders_staging")
-    create_staging_table(spark, staging)
+    create_staging_table(spark, staging, positions=True)
     earlier = load(spark, sf_dir, "order_staging").withColumn("category", normalized_category())
     earlier.select(*spark.table(staging).columns).write.insertInto(staging)
     decoded = decode_orders(uncommitted_messages(spark, sf_dir), keep=["partition", "offset"])
     batch = decoded.where(F.col("order_id").isNotNull()).select(
         *ORDER_FIELDS, F.col("partition").alias("log_partition"), F.col("offset").alias("log_offset")
     )
-    overwrite_table(spark, staging, batch.withColumn("category", normalized_category()))
+    overwrite_table(staging, batch.withColumn("category", normalized_category()))
     return spark.table(staging).select(*STAGING_COLUMNS)
 
 
-def republish_log_keyed(spark: SparkSession, sf_dir: str, partitions: int = 8) -> DataFrame:
+def republish_log_keyed(
+    spark: SparkSession, sf_dir: str, partitions: int = 8, kafka_servers: str | None = None
+) -> DataFrame:
     """Accepted order events republished keyed by order id: one output partition per key,
     and a gap-free sequence number per output partition in source order."""
     ws = new_workspace(spark, "republish_log_keyed")
@@ -437,6 +439,9 @@ def republish_log_keyed(spark: SparkSession, sf_dir: str, partitions: int = 8) -
     keyed = accepted.withColumn("partition", hash_partition(F.col("key"), partitions))
     numbered = dense_sequence(keyed, "partition", ["source_partition", "source_offset"])
     out = numbered.select("key", "value", "source_partition", "source_offset", "partition", "seq")
+    if kafka_servers:
+        publish(out, kafka_servers=kafka_servers, partition_col="partition", order_col="seq")
+        return out
     publish(out.sortWithinPartitions("partition", "seq"), path=ws.path("topic"), partition_col="partition")
     return spark.read.parquet(ws.path("topic")).select(
         "key", "value", "source_partition", "source_offset", F.col("partition").cast("int"), "seq"
@@ -477,17 +482,20 @@ def ingest_order_dumps(spark: SparkSession, sf_dir: str, at: datetime | None = N
     return table.read()
 
 
-def publish_orders_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_orders_table(spark: SparkSession, sf_dir: str, kafka_servers: str | None = None) -> DataFrame:
     """Publish every stored row as one unkeyed JSON message; return the messages as written."""
     ws = new_workspace(spark, "publish_orders_table")
     messages = encode_orders_json(spark, sf_dir).select(
         F.lit(None).cast("binary").alias("key"), F.col("value")
     )
+    if kafka_servers:
+        publish(messages, ORDER_TOPIC, kafka_servers=kafka_servers)
+        return messages.withColumn("topic", F.lit(ORDER_TOPIC))
     publish(messages, ORDER_TOPIC, path=ws.path("topic"))
     return spark.read.parquet(ws.path("topic")).select("topic", "key", "value")
 
 
-def publish_order_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_order_dumps(spark: SparkSession, sf_dir: str, kafka_servers: str | None = None) -> DataFrame:
     """Publish each order object of the complete uploaded arrays as one JSON message."""
     ws = new_workspace(spark, "publish_order_dumps")
     dumps = load(spark, sf_dir, "order_dumps")
@@ -495,6 +503,9 @@ def publish_order_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     items = parse_uploads(dumps)
     messages = items.select("dump_id", "item_index", F.lit(None).cast("binary").alias("key"),
                             encode_order_json().alias("value"))
+    if kafka_servers:
+        publish(messages, ORDER_TOPIC, kafka_servers=kafka_servers)
+        return messages.withColumn("topic", F.lit(ORDER_TOPIC))
     publish(messages, ORDER_TOPIC, path=ws.path("topic"))
     return spark.read.parquet(ws.path("topic")).select("dump_id", "item_index", "topic", "value")
 

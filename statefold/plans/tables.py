@@ -81,13 +81,17 @@ def create_orders_table(
     return OrdersTable(spark, name, tuple(partition_by), existing_tracked)
 
 
-def create_staging_table(spark: SparkSession, name: str) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` the staging table: the ten order fields and the source
-    message's log position, partitioned by category."""
+def create_staging_table(spark: SparkSession, name: str, positions: bool = False) -> None:
+    """``CREATE TABLE IF NOT EXISTS`` the staging table: the ten order fields, partitioned by
+    category, and with ``positions`` the source message's log position."""
+    extra = ""
+    if positions:
+        extra = (
+            ",\n  log_partition INT COMMENT 'Log partition of the source message'"
+            ",\n  log_offset BIGINT COMMENT 'Log offset of the source message'"
+        )
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (\n  {column_ddl(False)},\n"
-        "  log_partition INT COMMENT 'Log partition of the source message',\n"
-        "  log_offset BIGINT COMMENT 'Log offset of the source message'\n)\n"
+        f"CREATE TABLE IF NOT EXISTS {name} (\n  {column_ddl(False)}{extra}\n)\n"
         f"USING parquet\nPARTITIONED BY ({PARTITION_COLUMN})"
     )
 
@@ -125,18 +129,18 @@ def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str]) -> Da
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
 
 
-def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_by=None) -> None:
+def overwrite_partitions(table: str, rows: DataFrame, partition_by=None) -> None:
     """Replace exactly the partitions that ``rows`` holds values for; others stay untouched."""
     if partition_by:
         rows = rebalanced(rows, partition_by)
-    with session_conf(spark, DYNAMIC_OVERWRITE):
-        aligned(rows, table, spark).write.mode("overwrite").insertInto(table)
+    with session_conf(rows.sparkSession, DYNAMIC_OVERWRITE):
+        aligned(rows, table, rows.sparkSession).write.mode("overwrite").insertInto(table)
 
 
-def overwrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def overwrite_table(table: str, rows: DataFrame) -> None:
     """Replace all rows of the table, every partition included."""
-    with session_conf(spark, STATIC_OVERWRITE):
-        aligned(rows, table, spark).write.mode("overwrite").insertInto(table)
+    with session_conf(rows.sparkSession, STATIC_OVERWRITE):
+        aligned(rows, table, rows.sparkSession).write.mode("overwrite").insertInto(table)
 
 
 def _sql_literal(value) -> str:
@@ -189,7 +193,7 @@ def compact_table(spark: SparkSession, table: OrdersTable, rows_per_file: int =
     stored = table.stored()
     n = max(1, -(-stored.count() // rows_per_file))
     rows = stored.repartitionByRange(n, *table.partition_by, "order_id")
-    overwrite_partitions(spark, table.name, rows)
+    overwrite_partitions(table.name, rows)
     return n
 
 

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import contextlib
 import re
+import threading
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; an error when the session has none."""
@@ -52,15 +55,19 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
 
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Set SQL settings for the duration of a block and restore the caller's values."""
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
+    """Set SQL settings for the duration of a block and restore the caller's values.
+
+    Threads share a session's settings, so one thread at a time runs such a block.
+    """
+    with _SETTINGS_LOCK:
+        saved = {k: spark.conf.get(k, None) for k in settings}
+        try:
+            for k, v in settings.items():
                 spark.conf.set(k, v)
+            yield
+        finally:
+            for k, v in saved.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)

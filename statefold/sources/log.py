@@ -82,20 +82,20 @@ def starting_offsets_json(starts: list[tuple[str, int, int]]) -> str:
     return json.dumps(by_topic, sort_keys=True)
 
 
-def write_replay_segments(df: DataFrame, path: str, max_messages_per_file: int = MAX_MESSAGES_PER_BATCH) -> None:
-    """Lay a mirrored log out as a replayable file stream: each message once, files in offset
-    order of at most ``max_messages_per_file`` messages.
+def write_replay_segments(
+    df: DataFrame, path: str, max_messages_per_file: int = MAX_MESSAGES_PER_BATCH, topic: str = ORDER_TOPIC
+) -> None:
+    """Lay one topic of a mirrored log out as a replayable file stream: each message once, in files
+    of at most ``max_messages_per_file`` messages in offset order.
 
     A file stream source read with ``maxFilesPerTrigger=1`` then admits at most that many
     messages per micro-batch, as ``maxOffsetsPerTrigger`` does on Kafka. The range
-    partitioning splits a hot topic partition over many tasks.
+    partitioning splits a hot topic partition over many tasks, and as it also brings copies
+    together, dropping them needs no second shuffle.
     """
-    # Range partitions of about 90% of the cap, so most files are one nearly full batch. The
-    # range partitioning on the message id also co-locates copies, so dropping them needs no
-    # second shuffle.
-    n = max(1, -(-df.count() * 10 // (max_messages_per_file * 9)))
     (
-        df.repartitionByRange(n, *MESSAGE_ID)
+        on_topic(df, topic)
+        .repartitionByRange(*MESSAGE_ID)
         .dropDuplicates(MESSAGE_ID)
         .sortWithinPartitions(*MESSAGE_ID)
         .write.mode("append")

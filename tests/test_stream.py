@@ -11,7 +11,7 @@ from statefold.plans import jobs
 from statefold.plans.workspace import new_workspace
 from statefold.sources.log import read_log_stream, write_replay_segments
 from statefold.streaming import jobs as stream_jobs
-from statefold.streaming.ingest import run_to_end
+from statefold.streaming.ingest import OrderIngest, run_to_end
 from tests import strict_json
 
 
@@ -61,11 +61,11 @@ def test_stream_in_small_batches_matches_closed_form(spark, sf):
     write_replay_segments(jobs.load(spark, sf, "order_log"), ws.path("log"), max_messages_per_file=150)
     run_to_end(ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint")), True, ingest)
     assert table_rows(ingest.table.read()) == expected_table(spark, sf)
-    metrics = sorted(tuple(r) for r in spark.table(ingest.metrics_table).collect())
+    metrics = sorted(tuple(r) for r in spark.table(ingest.metrics_table).select("batchId", "numInputRows").collect())
     assert [m[0] for m in metrics] == list(range(len(metrics))) and len(metrics) > 3
     assert all(m[1] <= 150 for m in metrics)
     assert sum(m[1] for m in metrics) == jobs.order_messages(spark, sf).count()
-    rejects = spark.read.parquet(ingest.rejects_path)
+    rejects = spark.table(ingest.rejects_table)
     assert rejects.count() == jobs.quarantine_rejects(spark, sf).count()
     # A restart on the same checkpoint finds nothing new and changes nothing.
     before = table_rows(ingest.table.read())
@@ -92,31 +92,58 @@ def test_read_stream_is_each_message_once(spark, sf):
     assert got.exceptAll(exp).count() == 0
 
 
-class CrashAfterMerge(Exception):
-    """Raised on purpose to stop a stream between its merge and its commit."""
+def side_rows(spark, ingest):
+    """Progress, rejects and metrics of a run without their times."""
+    return [
+        sorted(map(tuple, spark.table(ingest.progress_table).drop("batch_time").collect())),
+        sorted(map(tuple, spark.table(ingest.rejects_table).select("batch_id", "partition", "offset").collect())),
+        sorted(map(tuple, spark.table(ingest.metrics_table).select("batchId", "numInputRows").collect())),
+    ]
 
 
-def test_restart_after_a_failed_batch_replays_it_harmlessly(spark, sf):
-    """A batch that fails after its merge is replayed on restart; the table ends up as if
-    nothing had failed."""
+def test_failed_batch_leaves_no_trace_after_a_restart(spark, sf):
+    """Table, rejects, progress and metrics equal those of an uninterrupted run."""
     ws = new_workspace(spark, "stream_crash")
-    ingest = stream_jobs._ingest(spark, sf, ws)
     write_replay_segments(jobs.load(spark, sf, "order_log"), ws.path("log"), max_messages_per_file=200)
-    original = ingest.process
-    calls = []
-
-    def failing(batch, batch_id):
-        original(batch, batch_id)
-        calls.append(batch_id)
-        if batch_id == 1 and calls.count(1) == 1:
-            raise CrashAfterMerge("stopped after merging batch 1")
-
-    ingest.process = failing
-    query = ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint"))
-    with pytest.raises(Exception):
-        run_to_end(query, True, ingest)
-    ingest.process = original
-    run_to_end(ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint")), True, ingest)
-    assert table_rows(ingest.table.read()) == expected_table(spark, sf)
-    progress = spark.table(ingest.progress_table).where("batch_id = 1").count()
-    assert progress == 2
+    stream = read_log_stream(spark, ws.path("log"))
+    smooth = stream_jobs._ingest(spark, sf, new_workspace(spark, "stream_smooth"))
+    run_to_end(smooth.start(stream, ws.path("smooth")), True, smooth)
+    table = jobs.seeded_orders(spark, sf, ws, tracked=True)
+    failing = stream_jobs.FailingIngest.create(table, ws.table, fold_every=2)
+    with pytest.raises(Exception, match="InjectedFailure"):
+        run_to_end(failing.start(stream, ws.path("checkpoint")), True, failing)
+    ingest = OrderIngest.create(table, ws.table, fold_every=2)
+    run_to_end(ingest.start(stream, ws.path("checkpoint")), True, ingest)
+    assert table_rows(table.read()) == table_rows(smooth.table.read()) == expected_table(spark, sf)
+    assert side_rows(spark, ingest) == side_rows(spark, smooth)
+
+
+def test_batches_between_folds_leave_the_orders_files_alone(spark, sf):
+    """The orders are current after every batch although only a fold writes the orders table."""
+    ws = new_workspace(spark, "stream_folds")
+    ingest = stream_jobs._ingest(spark, sf, ws, fold_every=100)
+    files = sorted(ingest.table.stored().inputFiles())
+    write_replay_segments(jobs.load(spark, sf, "order_log"), ws.path("log"), max_messages_per_file=200)
+    run_to_end(ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint")), True)
+    assert sorted(ingest.table.refresh().inputFiles()) == files
+    current = table_rows(ingest.read())
+    assert current == expected_table(spark, sf)
+    ingest.fold()
+    assert sorted(ingest.table.refresh().inputFiles()) != files
+    assert table_rows(ingest.table.read()) == current == table_rows(ingest.read())
+
+
+def test_stopping_between_batches_and_watching(spark, sf):
+    orders = stream_jobs.ingest_test_mode(spark, sf, seconds=3)
+    assert orders.count() >= jobs.stored_orders(spark, sf).count()
+    snapshots = stream_jobs.watch_recent_orders(spark, sf, rounds=2, k=5).collect()
+    assert [r["round"] for r in snapshots].count(0) == [r["round"] for r in snapshots].count(1) == 5
+
+
+def test_replay_layout_follows_the_batch_cap(spark, data_dir):
+    """Tasks do not grow with the row count, and no file holds more than a batch."""
+    ws = new_workspace(spark, "layout")
+    write_replay_segments(jobs.load(spark, os.path.join(data_dir, "sf0.01"), "order_log"), ws.path("log"), 100)
+    files = spark.read.parquet(ws.path("log")).groupBy(F.input_file_name().alias("file")).count().collect()
+    assert max(r["count"] for r in files) <= 100
+    assert len({r["file"].rsplit("/", 1)[1].split("-")[1] for r in files}) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
