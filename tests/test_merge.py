@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from statefold.operators.collapse import collapse_per_key
 from statefold.operators.delete import delete_keys
 from statefold.operators.lookups import count_where, most_recent
 from statefold.operators.merge import upsert
-from statefold.plans.tables import create_orders_table, seed_orders
+from statefold.plans.tables import create_orders_table, overwrite_partitions, overwrite_table, seed_orders
 from statefold.plans.workspace import new_workspace
 
 UTC = dt.timezone.utc
@@ -244,3 +245,29 @@ def test_late_first_event_moves_row_and_empties_old_partition(spark):
     k2 = got["K2"]
     assert (k2["category"], k2["price"], k2["order_status"], k2["updated_time"]) == ("Y", 2.0, "Shipped", local(t(1)))
     assert table.read().where("category = 'x'").count() == 0
+
+
+def test_a_key_spread_over_log_partitions_takes_the_later_batch(spark):
+    table = k1_table(spark, tracked=True)
+    first = spark.createDataFrame([tuple(order("K1", "Pending")) + (3, 50)], EVENT_DDL)
+    second = spark.createDataFrame([tuple(order("K1", "Completed")) + (0, 7)], EVENT_DDL)
+    apply(table, first, t(1))
+    apply(table, second, t(2))
+    assert table.read().first()["order_status"] == "Completed"
+    assert apply(table, second, t(3)).updated == 0
+    assert table.read().first()["updated_time"] == local(t(2))
+
+
+def test_two_threads_overwriting_lose_no_partition(spark):
+    """One thread replaces a whole table while another replaces single partitions of a second one."""
+    ws = new_workspace(spark, "threads")
+    for name in ("whole", "parts"):
+        spark.sql(f"CREATE TABLE {ws.table(name)} (n INT, category STRING) USING parquet PARTITIONED BY (category)")
+    rows = spark.createDataFrame([(n, f"c{n}") for n in range(4)], "n INT, category STRING")
+    overwrite_table(ws.table("parts"), rows)
+    with ThreadPoolExecutor(2) as pool:
+        tasks = [pool.submit(overwrite_table, ws.table("whole"), rows) for _ in range(5)]
+        tasks += [pool.submit(overwrite_partitions, ws.table("parts"), rows.where(f"n = {n % 4}")) for n in range(5)]
+        for task in tasks:
+            task.result()
+    assert spark.table(ws.table("parts")).count() == spark.table(ws.table("whole")).count() == 4
