@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -37,17 +37,41 @@ BOILERPLATE_NAMES = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+#: Comments, declarations and elements that hold plain characters instead of markup, up to their end or
+#: that of the page.
+HIDDEN = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(script|style|title|textarea|iframe|noframes|noembed|xmp)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)", re.I | re.S
+)
 #: What markup adds to the classifier's log odds; more than all ties of a block together.
 MARKED = 9.0
 FEATURES = 7
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """A place in the document tree."""
+
+    parent: Element | None = None
+    depth: int = 0
+
+
+def steps_between(a: Element, b: Element) -> int:
+    """How many steps up and down the tree lead from one element to the other."""
+    steps = 0
+    while a is not b:
+        if a.depth < b.depth:
+            a, b = b, a
+        a = a.parent
+        steps += 1
+    return steps
+
+
 @dataclass
 class Block:
-    """A block's text, the elements it stands in, what they say (-1 boilerplate, 1 content, 0 nothing) and its
+    """A block's text, the element it stands in, what that says (-1 boilerplate, 1 content, 0 nothing) and its
     characters in links."""
 
-    path: tuple[int, ...]
+    element: Element
     marked: int
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
@@ -62,16 +86,18 @@ class BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, number, what it says
-        self.count = self.unseen = self.links = 0
-        self.blocks = [Block((), 0)]
+        root = Element()
+        # Per open element its tag, the element that starts its block, where that is in this list, and what it says.
+        self.open: list[tuple[str, Element, int, int]] = [("", root, 0, 0)]
+        self.opened: Counter[str] = Counter()
+        self.blocks = [Block(root, 0)]
 
     def _start_block(self) -> None:
-        path = tuple(number for tag, number, _ in self.open if tag not in INLINE)
+        _, element, _, says = self.open[-1]
         if self.blocks[-1].pieces:
-            self.blocks.append(Block(path, self.open[-1][2]))
+            self.blocks.append(Block(element, says))
         else:
-            self.blocks[-1] = Block(path, self.open[-1][2])
+            self.blocks[-1] = Block(element, says)
 
     def _says(self, tag: str, attrs: list[tuple[str, str | None]], outer: int) -> int:
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
@@ -80,9 +106,7 @@ class BlockReader(HTMLParser):
         return 1 if outer > 0 or tag in CONTENT_TAGS or names & CONTENT_NAMES else 0
 
     def _close(self, at: int) -> None:
-        for tag, _, _ in self.open[at:]:
-            self.unseen -= tag in UNSEEN
-            self.links -= tag == "a"
+        self.opened.subtract(tag for tag, *_ in self.open[at:])
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,40 +118,47 @@ class BlockReader(HTMLParser):
             return
         if tag not in INLINE:
             # A new paragraph or item ends one that is still open, with all that was left open in it.
-            for at in range(len(self.open) - 1, 0, -1):
-                opened = self.open[at][0]
-                if opened == "p" or (opened == tag and tag in ("li", "tr", "dt", "dd", "option")):
-                    self._close(at)
-                    break
-                if opened not in INLINE:
-                    break
-        self.count += 1
-        self.open.append((tag, self.count, self._says(tag, attrs, self.open[-1][2])))
-        self.unseen += tag in UNSEEN
-        self.links += tag == "a"
+            at = self.open[-1][2]
+            outer = self.open[at][0]
+            if outer == "p" or (outer == tag and tag in ("li", "tr", "dt", "dd", "option")):
+                self._close(at)
+        _, element, at, says = self.open[-1]
+        if tag not in INLINE:
+            element, at = Element(element, element.depth + 1), len(self.open)
+        self.open.append((tag, element, at, self._says(tag, attrs, says)))
+        self.opened[tag] += 1
         if tag not in INLINE:
             self._start_block()
         elif tag in ("td", "th"):
             self.blocks[-1].pieces.append(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                self._close(at)
-                if tag not in INLINE:
-                    self._start_block()
-                return
+        if not self.opened[tag]:
+            return
+        at = len(self.open) - 1
+        while self.open[at][0] != tag:
+            at -= 1
+        self._close(at)
+        if tag not in INLINE:
+            self._start_block()
 
     def handle_data(self, data: str) -> None:
-        if not self.unseen:
+        if not any(self.opened[tag] for tag in UNSEEN):
             self.blocks[-1].pieces.append(data)
-            self.blocks[-1].linked += len(data) if self.links else 0
+            self.blocks[-1].linked += len(data) if self.opened["a"] else 0
+
+
+def finished(html: str) -> str:
+    """The page without what it hides in comments and scripts and without a tag that it ends in the middle of."""
+    html = HIDDEN.sub("", html)
+    end = html.rfind(">") + 1
+    return html[:end] + re.split("<[a-zA-Z/]", html[end:], maxsplit=1)[0]
 
 
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page that have text, in order; none for a missing or empty page."""
     reader = BlockReader()
-    reader.feed(html or "")
+    reader.feed(finished(html or ""))
     reader.close()
     return [b for b in reader.blocks if b.text]
 
@@ -177,36 +208,48 @@ def minimum_cut(scores: list[float], ties: list[tuple[int, int, float]]) -> list
             add(source, b, weight, 0.0)
         else:
             add(b, sink, weight, 0.0)
+    near = {at: list(ways) for at, ways in capacity.items()}
     while True:
-        came: dict[int, int] = {source: source}
-        queue = deque([source])
-        while queue and sink not in came:
+        # Steps from the source; flow is then sent along all shortest ways at once.
+        level, queue = {source: 0}, deque([source])
+        while queue:
             at = queue.popleft()
-            for to, left in capacity[at].items():
-                if left > 1e-12 and to not in came:
-                    came[to] = at
+            for to in near[at]:
+                if capacity[at][to] > 1e-12 and to not in level:
+                    level[to] = level[at] + 1
                     queue.append(to)
-        if sink not in came:
-            break
-        path = [sink]
-        while path[-1] != source:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(capacity[a][b] for a, b in steps)
-        for a, b in steps:
-            capacity[a][b] -= flow
-            capacity[b][a] += flow
-    return [scores[i] > 0 if fixed[i] else i in came for i in range(len(scores))]
+        if sink not in level:
+            return [scores[i] > 0 if fixed[i] else i in level for i in range(len(scores))]
+        tried = dict.fromkeys(level, 0)
+        path = [source]
+        while path:
+            at = path[-1]
+            if at == sink:
+                steps = list(zip(path, path[1:]))
+                flow = min(capacity[a][b] for a, b in steps)
+                for a, b in steps:
+                    capacity[a][b] -= flow
+                    capacity[b][a] += flow
+                del path[1 + next(k for k, (a, b) in enumerate(steps) if capacity[a][b] <= 1e-12) :]
+            elif tried[at] == len(near[at]):
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
+            else:
+                to = near[at][tried[at]]
+                if capacity[at][to] > 1e-12 and level.get(to) == level[at] + 1:
+                    path.append(to)
+                else:
+                    tried[at] += 1
 
 
 def block_ties(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Ties between neighbours and between siblings, weaker with the steps between them in the tree."""
     ties, last_child = [], {}
     for i, block in enumerate(blocks):
-        parent = block.path[:-1]
+        parent = block.element.parent
         for other in {i - 1, last_child.get(parent, -1)} - {-1}:
-            shared = sum(1 for a, b in zip(blocks[other].path, block.path) if a == b)
-            ties.append((other, i, 2.0 / (2 + len(blocks[other].path) + len(block.path) - 2 * shared)))
+            ties.append((other, i, 2.0 / (2 + steps_between(blocks[other].element, block.element))))
         last_child[parent] = i
     return ties
 
