@@ -39,20 +39,25 @@ KINDS = (
 
 
 def _matches(text: Column, number: int, kind: Kind) -> Column:
-    """Each match with the text since the match before, which together give its place."""
+    """Each match with the text since the match before, which together give its place.
+
+    The three lists are zipped, so a text is read a fixed number of times however many matches it has.
+    """
     pattern = F.lit(kind.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    secret = F.regexp_extract_all(text, pattern, F.lit(kind.group)) if kind.group else found
-    listed = F.transform(
-        F.sequence(F.lit(1), F.size(found)),
-        lambda i: F.struct(
-            F.lit(number).alias("kind"), i.alias("nth"),
-            F.length(F.element_at(F.split(text, kind.pattern, -1), i)).alias("gap"),
-            F.length(F.element_at(found, i)).alias("n"), F.element_at(secret, i).alias("secret"),
+    listed = F.arrays_zip(
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
+        F.regexp_extract_all(text, pattern, F.lit(kind.group)).alias("secret"),
+        F.split(text, kind.pattern, -1).alias("before"),
+    )
+    # The text after the last match comes with no match of its own.
+    matches = F.transform(
+        F.slice(listed, 1, F.size(listed) - 1),
+        lambda m, i: F.struct(
+            F.lit(number).alias("kind"), i.alias("nth"), F.length(m["before"]).alias("gap"), F.length(m["found"]).alias("n"), m["secret"].alias("secret")
         ),
     )
     none = F.array().cast("array<struct<kind:int,nth:int,gap:int,n:int,secret:string>>")
-    return F.when(F.regexp(text, pattern), listed).otherwise(none)
+    return F.when(F.regexp(text, pattern), matches).otherwise(none)
 
 
 def scan_secrets(docs: DataFrame, folder: str, repository: str = "doc_id", owner: str = "source", copied_owners: int = 3) -> DataFrame:

@@ -158,6 +158,13 @@ def test_secrets_match_plain_python(spark, empty):
     assert secret_scan.scan_secrets(empty, new_folder(spark, "t")).count() == 0
 
 
+def test_a_text_may_hold_many_secrets(spark):
+    # Credentials made up for the test.
+    text = "".join(f"token=value{i:05d};" for i in range(20000))
+    row = secret_scan.scan_secrets(spark.createDataFrame([(1, text, "o")], "doc_id BIGINT, text STRING, source STRING"), new_folder(spark, "t")).first()
+    assert row["spans"] == ",".join(f"assign:{17 * i}:{17 * i + 16}" for i in range(20000))
+
+
 def test_licenses_are_found_at_their_words(spark, empty):
     notice = next(n for n, label in license_scan.NOTICES.items() if label == "isc").split()
     made = [(1, "The MIT License, mit license and CC-BY"), (2, f"a {' '.join(notice[:8])} really {' '.join(notice[8:])}"), (3, None), (4, "MİT LİCENSE mit-license"), (5, "x")]
@@ -238,6 +245,14 @@ def test_page_text_leaves_boilerplate_out(spark):
     assert page_text.extract_pages(pages.limit(0), np.zeros(page_text.FEATURES)).count() == 0
 
 
+def test_broken_pages_take_no_longer_than_others():
+    # Broken markup made up for the test: each piece, repeated, takes hours if the page is read more than a few times.
+    weights = np.zeros(page_text.FEATURES)
+    for piece in ("<a ", "<!--", "<![ ", "<![if x]", "<? ", "</a ", "<script", "&", "<div>a b", "<b>a b", "<div>a</section></section>", "<a '"):
+        assert len(page_text.main_text(f"<p>First.</p>{piece * 30000}", weights)) >= len("First.")
+    assert page_text.main_text("<p>1 < 2<![endif]--><!-- no > --> and <!-->more</p><script>'<!--'</script><p>End <a hre", weights) == "1 < 2 and more\nEnd"
+
+
 def test_token_counts_equal_the_librarys(spark, docs, empty):
     from tokenizers import Tokenizer
 
