@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter, deque
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 import numpy as np
@@ -76,7 +77,7 @@ class Block:
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
@@ -90,6 +91,7 @@ class BlockReader(HTMLParser):
         # Per open element its tag, the element that starts its block, where that is in this list, and what it says.
         self.open: list[tuple[str, Element, int, int]] = [("", root, 0, 0)]
         self.opened: Counter[str] = Counter()
+        self.unseen = 0
         self.blocks = [Block(root, 0)]
 
     def _start_block(self) -> None:
@@ -106,7 +108,9 @@ class BlockReader(HTMLParser):
         return 1 if outer > 0 or tag in CONTENT_TAGS or names & CONTENT_NAMES else 0
 
     def _close(self, at: int) -> None:
-        self.opened.subtract(tag for tag, *_ in self.open[at:])
+        for tag, _, _, _ in self.open[at:]:
+            self.opened[tag] -= 1
+            self.unseen -= tag in UNSEEN
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -127,6 +131,7 @@ class BlockReader(HTMLParser):
             element, at = Element(element, element.depth + 1), len(self.open)
         self.open.append((tag, element, at, self._says(tag, attrs, says)))
         self.opened[tag] += 1
+        self.unseen += tag in UNSEEN
         if tag not in INLINE:
             self._start_block()
         elif tag in ("td", "th"):
@@ -143,7 +148,7 @@ class BlockReader(HTMLParser):
             self._start_block()
 
     def handle_data(self, data: str) -> None:
-        if not any(self.opened[tag] for tag in UNSEEN):
+        if not self.unseen:
             self.blocks[-1].pieces.append(data)
             self.blocks[-1].linked += len(data) if self.opened["a"] else 0
 
