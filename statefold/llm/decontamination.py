@@ -121,8 +121,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, folder: str, simil
     """
     spark = docs.sparkSession
     items = stored(benchmark_seeds(benchmark), folder, "items")
-    seeds = items.select("item_id", F.explode(F.arrays_zip("at", "hashes")).alias("s")).select(
-        "item_id", F.col("s.at").alias("item_at"), F.col("s.hashes").alias("hash")
+    seeds = items.select("item_id", F.size("words").alias("item_size"), F.explode(F.arrays_zip("at", "hashes")).alias("s")).select(
+        "item_id", "item_size", F.col("s.at").alias("item_at"), F.col("s.hashes").alias("hash")
     )
     seeds = stored(seeds, folder, "seeds")
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
@@ -159,24 +159,28 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, folder: str, simil
     hits = regions.select("row_no", "start", F.explode(F.arrays_zip("at", "hashes")).alias("h")).select(
         "row_no", "start", F.col("h.at").alias("doc_at"), F.col("h.hashes").alias("hash")
     )
-    aligned = hits.join(seeds, "hash").select("row_no", "start", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
+    aligned = hits.join(seeds, "hash").select("row_no", "start", "item_id", "item_size", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
 
     @F.arrow_udf("struct<item_word:bigint,n_words:bigint,n_equal:bigint>")
-    def overlap(region: pa.Array, words: pa.Array, shift: pa.Array) -> pa.Array:
+    def overlap(piece: pa.Array, words: pa.Array, first: pa.Array) -> pa.Array:
         out = []
-        for r, w, s in zip(region, words, shift.to_pylist()):
-            r, w = r.values.to_numpy(), w.values.to_numpy()
-            first, last = max(0, -s), min(len(w), len(r) - s)
-            equal = w[first:last] == r[first + s : last + s]
+        for p, w, f in zip(piece, words, first.to_pylist()):
+            p = p.values.to_numpy()
+            equal = w.values.to_numpy()[f : f + len(p)] == p
             a, b = best_stretch(equal, similarity)
-            out.append((first + a, b - a, int(equal[a:b].sum())))
+            out.append((f + a, b - a, int(equal[a:b].sum())))
         columns = list(zip(*out)) or [[]] * 3
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["item_word", "n_words", "n_equal"])
 
+    # A region may be a whole long text, so each alignment takes along only the words beside its item.
+    offset = F.col("shift") - F.col("start")
+    first = F.greatest(-offset, F.lit(0))
+    piece = F.slice("region", (F.greatest(offset, F.lit(0)) + 1).cast("int"), (F.col("item_size") - first).cast("int"))
     compared = (
         aligned.join(regions.select("row_no", "start", "doc_id", "region"), ["row_no", "start"])
+        .select("row_no", "doc_id", "item_id", "item_size", "shift", first.alias("first"), piece.alias("piece"))
         .join(items.select("item_id", "words"), "item_id")
-        .select("row_no", "doc_id", "item_id", "shift", F.size("words").alias("item_size"), overlap("region", "words", F.col("shift") - F.col("start")).alias("o"))
+        .select("row_no", "doc_id", "item_id", "item_size", "shift", overlap("piece", "words", "first").alias("o"))
         .select("row_no", "doc_id", "item_id", "item_size", (F.col("shift") + F.col("o.item_word")).alias("doc_word"), "o.*")
     )
     enough = F.least(F.col("item_size"), F.greatest(F.lit(least_words), F.ceil(F.col("item_size") * least_share)))
