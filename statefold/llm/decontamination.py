@@ -59,16 +59,16 @@ def map_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes & mask).astype(np.int64), ((hashes >> np.uint64(64 - MAP_BITS)) & mask).astype(np.int64)
 
 
-def best_stretch(equal: np.ndarray, similarity: float) -> tuple[int, int]:
-    """Start and end of the best stretch whose share of equal words is at least ``similarity``.
+def longest_stretch(equal: np.ndarray, similarity: float) -> tuple[int, int]:
+    """Start and end of the longest stretch whose share of equal words is at least ``similarity``.
 
     Equal words earn what keeps the stretch's sum at 0 or more exactly at that share.
     """
     worth = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - similarity, -similarity))])
-    lowest = np.minimum.accumulate(worth)
-    end = int(np.argmax(worth - lowest))
-    start = int(np.argmin(worth[: end + 1]))
-    return start, end
+    # Per end the first start that is not worth more, give or take rounding.
+    starts = np.searchsorted(-np.minimum.accumulate(worth), -worth - 1e-9)
+    end = int(np.argmax(np.arange(len(worth)) - starts))
+    return int(starts[end]), end
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
@@ -161,16 +161,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, folder: str, simil
     )
     aligned = hits.join(seeds, "hash").select("row_no", "start", "item_id", "item_size", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
 
-    @F.arrow_udf("struct<item_word:bigint,n_words:bigint,n_equal:bigint>")
+    @F.arrow_udf("struct<item_word:bigint,n_words:bigint,n_equal:bigint,covered:bigint>")
     def overlap(piece: pa.Array, words: pa.Array, first: pa.Array) -> pa.Array:
         out = []
         for p, w, f in zip(piece, words, first.to_pylist()):
             p = p.values.to_numpy()
             equal = w.values.to_numpy()[f : f + len(p)] == p
-            a, b = best_stretch(equal, similarity)
-            out.append((f + a, b - a, int(equal[a:b].sum())))
-        columns = list(zip(*out)) or [[]] * 3
-        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["item_word", "n_words", "n_equal"])
+            a, b = longest_stretch(equal, similarity)
+            # Differing words at the ends count towards the length, but the place is told without them.
+            same = a + np.flatnonzero(equal[a:b])
+            start, end = (int(same[0]), int(same[-1]) + 1) if len(same) else (a, a)
+            out.append((f + start, end - start, len(same), b - a))
+        columns = list(zip(*out)) or [[]] * 4
+        return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["item_word", "n_words", "n_equal", "covered"])
 
     # A region may be a whole long text, so each alignment takes along only the words beside its item.
     offset = F.col("shift") - F.col("start")
@@ -185,7 +188,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, folder: str, simil
     )
     enough = F.least(F.col("item_size"), F.greatest(F.lit(least_words), F.ceil(F.col("item_size") * least_share)))
     longest_first = F.max(F.struct("n_equal", "n_words", (-F.col("doc_word")).alias("d"), (-F.col("item_word")).alias("i"))).alias("best")
-    best = compared.where(F.col("n_words") >= enough).groupBy("row_no", "doc_id", "item_id").agg(longest_first)
+    best = compared.where(F.col("covered") >= enough).groupBy("row_no", "doc_id", "item_id").agg(longest_first)
     return best.select(
         "doc_id", "item_id", (-F.col("best.d")).alias("doc_word"), (-F.col("best.i")).alias("item_word"), "best.n_words", "best.n_equal"
     )

@@ -141,6 +141,25 @@ def test_benchmark_passages_survive_replaced_words(spark, docs, empty):
     assert decontamination.benchmark_passages(docs, benchmark.limit(0), new_folder(spark, "t")).count() == 0
 
 
+def test_longest_stretch_matches_trying_all():
+    rng = random.Random(3)
+    for _ in range(300):
+        equal = np.array([rng.random() < 0.75 for _ in range(rng.randint(1, 30))])
+        longest = max(b - a for b in range(len(equal) + 1) for a in range(b + 1) if 5 * equal[a:b].sum() >= 4 * (b - a))
+        a, b = decontamination.longest_stretch(equal, 0.8)
+        assert b - a == longest and 5 * equal[a:b].sum() >= 4 * longest
+
+
+def test_benchmark_items_are_found_with_a_fifth_of_their_words_replaced(spark):
+    item = passage(40).split()
+    in_a_row = [*item[:18], *["other"] * 5, *item[23:]]
+    every_fifth = [w if i % 5 < 4 else "other" for i, w in enumerate(item)]
+    texts = spark.createDataFrame([(1, " ".join(in_a_row)), (2, " ".join(every_fifth))], "doc_id BIGINT, text STRING")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id BIGINT, text STRING")
+    rows = decontamination.benchmark_passages(texts, benchmark, new_folder(spark, "t")).collect()
+    assert {(r["doc_id"], r["doc_word"], r["n_equal"]) for r in rows} == {(1, 0, 35), (2, 0, 32)}
+
+
 def test_secrets_match_plain_python(spark, empty):
     # Credentials made up for the test.
     shared, own = "password=abcdef123", "Zq8" + "xK3" * 8
