@@ -111,13 +111,16 @@ def bit_map(hashes: DataFrame) -> np.ndarray:
     return merged.ravel()
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, folder: str, similarity: float = 0.8, least_share: float = 0.5, least_words: int = 8) -> DataFrame:
+def benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, folder: str, similarity: float = 0.8, least_share: float = 0.5, least_words: int = 8, enough_equal: int = 13
+) -> DataFrame:
     """The benchmark passages that documents hold: doc_id, item_id, doc_word and item_word (where the
     passage starts, from 0), n_words (its length) and n_equal (words that agree).
 
     A passage counts if at least ``similarity`` of its words agree and it covers ``least_share`` of
-    the item and ``least_words`` words, or the whole of a shorter item. Each document and item give their longest
-    passage. Items under five words are too short to tell and match nothing; missing texts count as empty.
+    the item and ``least_words`` words, or the whole of a shorter item. ``enough_equal`` words that agree are
+    enough for an item of any length: unrelated texts hardly ever share that many in one place. Each document and
+    item give their longest passage. Items under five words are too short to tell and match nothing; missing texts count as empty.
     """
     spark = docs.sparkSession
     items = stored(benchmark_seeds(benchmark), folder, "items")
@@ -188,7 +191,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, folder: str, simil
     )
     enough = F.least(F.col("item_size"), F.greatest(F.lit(least_words), F.ceil(F.col("item_size") * least_share)))
     longest_first = F.max(F.struct("n_equal", "n_words", (-F.col("doc_word")).alias("d"), (-F.col("item_word")).alias("i"))).alias("best")
-    best = compared.where(F.col("covered") >= enough).groupBy("row_no", "doc_id", "item_id").agg(longest_first)
+    best = compared.where((F.col("covered") >= enough) | (F.col("n_equal") >= enough_equal)).groupBy("row_no", "doc_id", "item_id").agg(longest_first)
     return best.select(
         "doc_id", "item_id", (-F.col("best.d")).alias("doc_word"), (-F.col("best.i")).alias("item_word"), "best.n_words", "best.n_equal"
     )

@@ -160,6 +160,17 @@ def test_benchmark_items_are_found_with_a_fifth_of_their_words_replaced(spark):
     assert {(r["doc_id"], r["doc_word"], r["n_equal"]) for r in rows} == {(1, 0, 35), (2, 0, 32)}
 
 
+def test_parts_of_long_benchmark_items_are_found(spark):
+    items = [passage(59).split(), passage(200).split()]
+    made = [
+        (1, f"{passage(50)} {' '.join(items[0][10:39])} {passage(50)}"), (2, f"{passage(50)} {' '.join(items[1][60:150])}"),
+        (3, f"{passage(50)} {' '.join(items[1][60:68])} {passage(50)}"), (4, passage(2000)),
+    ]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id BIGINT, text STRING")
+    rows = decontamination.benchmark_passages(spark.createDataFrame(made, "doc_id BIGINT, text STRING"), benchmark, new_folder(spark, "t")).collect()
+    assert {(r["doc_id"], r["item_id"], r["doc_word"], r["item_word"], r["n_equal"]) for r in rows} == {(1, 0, 50, 10, 29), (2, 1, 50, 60, 90)}
+
+
 def test_secrets_match_plain_python(spark, empty):
     # Credentials made up for the test.
     shared, own = "password=abcdef123", "Zq8" + "xK3" * 8
