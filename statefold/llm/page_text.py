@@ -38,13 +38,15 @@ BOILERPLATE_NAMES = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+#: Elements that never frame a whole page, so their mark holds however much text they have.
+BESIDE_TAGS = frozenset("nav footer aside menu dialog".split())
 #: Comments, declarations and elements that hold plain characters instead of markup, up to their end or
 #: that of the page.
 HIDDEN = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(script|style|title|textarea|iframe|noframes|noembed|xmp)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)", re.I | re.S
 )
-#: What markup adds to the classifier's log odds; more than all ties of a block together.
-MARKED = 9.0
+#: What markup adds to the classifier's log odds, which reach from -3 to 3: a clear text outweighs its mark.
+MARKED = 2.75
 FEATURES = 7
 
 
@@ -69,11 +71,12 @@ def steps_between(a: Element, b: Element) -> int:
 
 @dataclass
 class Block:
-    """A block's text, the element it stands in, what that says (-1 boilerplate, 1 content, 0 nothing) and its
-    characters in links."""
+    """A block's text, the element it stands in, what that says (-1 boilerplate, 1 content, 0 nothing), the element
+    whose boilerplate mark could also be a page's frame, and its characters in links."""
 
     element: Element
     marked: int
+    frame: Element | None = None
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -88,27 +91,35 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         root = Element()
-        # Per open element its tag, the element that starts its block, where that is in this list, and what it says.
-        self.open: list[tuple[str, Element, int, int]] = [("", root, 0, 0)]
+        # Per open element its tag, the element that starts its block, where that is in this list, what it says and
+        # the possible frame that says so.
+        self.open: list[tuple[str, Element, int, int, Element | None]] = [("", root, 0, 0, None)]
         self.opened: Counter[str] = Counter()
         self.unseen = 0
         self.blocks = [Block(root, 0)]
 
     def _start_block(self) -> None:
-        _, element, _, says = self.open[-1]
+        _, element, _, says, frame = self.open[-1]
         if self.blocks[-1].pieces:
-            self.blocks.append(Block(element, says))
+            self.blocks.append(Block(element, says, frame))
         else:
-            self.blocks[-1] = Block(element, says)
+            self.blocks[-1] = Block(element, says, frame)
 
     def _says(self, tag: str, attrs: list[tuple[str, str | None]], outer: int) -> int:
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
-        if outer < 0 or names & BOILERPLATE_NAMES or (tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0)):
+        beside = names & BOILERPLATE_NAMES
+        if outer > 0:
+            beside -= {"header"}  # an article's own header has its headline
+        if tag in ("html", "body"):
+            return 0  # their names describe the layout of the whole page
+        if beside or (tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0)):
             return -1
-        return 1 if outer > 0 or tag in CONTENT_TAGS or names & CONTENT_NAMES else 0
+        if tag in CONTENT_TAGS:
+            return 1
+        return outer or int(bool(names & CONTENT_NAMES))
 
     def _close(self, at: int) -> None:
-        for tag, _, _, _ in self.open[at:]:
+        for tag, *_ in self.open[at:]:
             self.opened[tag] -= 1
             self.unseen -= tag in UNSEEN
         del self.open[at:]
@@ -126,10 +137,15 @@ class BlockReader(HTMLParser):
             outer = self.open[at][0]
             if outer == "p" or (outer == tag and tag in ("li", "tr", "dt", "dd", "option")):
                 self._close(at)
-        _, element, at, says = self.open[-1]
+        _, element, at, outer_says, frame = self.open[-1]
         if tag not in INLINE:
             element, at = Element(element, element.depth + 1), len(self.open)
-        self.open.append((tag, element, at, self._says(tag, attrs, says)))
+        says = self._says(tag, attrs, outer_says)
+        if says >= 0 or tag in BESIDE_TAGS:
+            frame = None
+        elif outer_says >= 0:
+            frame = element
+        self.open.append((tag, element, at, says, frame))
         self.opened[tag] += 1
         self.unseen += tag in UNSEEN
         if tag not in INLINE:
@@ -165,7 +181,16 @@ def page_blocks(html: str | None) -> list[Block]:
     reader = BlockReader()
     reader.feed(finished(html or ""))
     reader.close()
-    return [b for b in reader.blocks if b.text]
+    blocks = [b for b in reader.blocks if b.text]
+    if not any(b.marked > 0 for b in blocks):
+        # Without a marked article, an element around most of the text is the page's frame and not beside it.
+        held = Counter()
+        for b in blocks:
+            held[b.frame] += len(b.text)
+        for b in blocks:
+            if b.frame and 2 * held[b.frame] > held.total():
+                b.marked = 0
+    return blocks
 
 
 def block_features(block: Block) -> list[float]:

@@ -275,6 +275,23 @@ def test_page_text_leaves_boilerplate_out(spark):
     assert page_text.extract_pages(pages.limit(0), np.zeros(page_text.FEATURES)).count() == 0
 
 
+def test_page_text_weighs_marks_against_the_text(spark):
+    long = "This is a sentence, as articles have them, with a good many words and an end."
+    links = "<ul>" + "<li><a href=/>Home</a>" * 4 + "</ul>"
+    plain = f"<nav>{links}</nav><article><h1>Headline</h1>" + f"<p>{long}</p>" * 3 + "</article><footer>&copy; me</footer>"
+    weights = page_text.fit_block_weights(spark.createDataFrame([(i, plain) for i in range(3)], "page_id BIGINT, html STRING"))
+    article = f"<article><header class='entry-header'><h1>Headline</h1></header><p>{long}</p><p>{long}</p></article>"
+    text = f"Headline\n{long}\n{long}"
+    for page in (f"<body class='has-sidebar'>{article}</body>", f"<form>{article}</form>", f"<div class='page-with-sidebar'><nav>{links}</nav>{article}</div>"):
+        assert page_text.main_text(page, weights) == text, page
+    # Nothing marks the article here, or only an element around the whole page does.
+    unmarked = f"<div>{links}</div><div><p>{long}</p><p>{long}</p><p>Short one</p><p>{long}</p></div><div>{links}</div>"
+    for page in (unmarked, f"<form>{unmarked}</form>", f"<body class='has-sidebar'>{unmarked}</body>"):
+        assert page_text.main_text(page, weights) == f"{long}\n{long}\nShort one\n{long}", page
+    # A clear text outweighs a mark.
+    assert page_text.main_text(f"<article><p>{long}</p><div class='notice'><p>{long}</p></div><p>{long}</p></article>", weights).count(long) == 3
+
+
 def test_broken_pages_take_no_longer_than_others():
     # Broken markup made up for the test: each piece, repeated, takes hours if the page is read more than a few times.
     weights = np.zeros(page_text.FEATURES)
