@@ -3,7 +3,8 @@
 All word pairs of the corpus are hashed and joined to the word pairs of license notices. A hit at word
 p of a text and word q of a notice votes for the diagonal p - q; a notice that stands in the text
 gathers its votes on one diagonal, or on neighbouring ones where words were added or left out.
-Neighbouring diagonals are merged into spans, which are verified against the notice's length.
+Neighbouring diagonals are merged into spans, which are verified against the notice's length
+and the words that tell it from related ones.
 """
 
 from __future__ import annotations
@@ -28,11 +29,17 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl",
     "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu library general public license as published by the free software foundation": "lgpl",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation": "agpl",
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache",
-    "this work is licensed under a creative commons attribution sharealike international license": "cc-by-sa",
-    "this work is licensed under a creative commons attribution noncommercial international license": "cc-by-nc",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+#: What the Creative Commons licenses add to "attribution", and the versions they name.
+TERMS = {"": "", " sharealike": "-sa", " noncommercial": "-nc", " noderivatives": "-nd", " noncommercial sharealike": "-nc-sa", " noncommercial noderivatives": "-nc-nd"}
+VERSIONS = ("international", "4 0 international", "3 0 unported", "2 5 generic", "2 0 generic")
+NOTICES |= {f"this work is licensed under a creative commons attribution{t} {v} license": f"cc-by{label}" for t, label in TERMS.items() for v in VERSIONS}
+#: Notices of different licenses that share this part of their word pairs are told apart by the others.
+RELATED = 0.7
 #: Words are letters a-z, digits and everything beyond ASCII; capital letters are taken as small ones.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -44,6 +51,20 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(apart), F.lit(WORD), F.lit(0))
 
 
+def telling_pairs() -> list[list[int]]:
+    """Per phrase and notice the places of the word pairs that related notices of other licenses lack."""
+    pairs = {text: list(zip(text.split(), text.split()[1:])) for text in NOTICES}
+    telling = [[] for _ in PHRASES]
+    for text, label in NOTICES.items():
+        places = set()
+        for other, other_label in NOTICES.items():
+            lacking = {i for i, pair in enumerate(pairs[text]) if pair not in pairs[other]}
+            if other_label != label and len(lacking) <= (1 - RELATED) * len(pairs[text]):
+                places |= lacking
+        telling.append(sorted(places))
+    return telling
+
+
 def notice_pairs(docs: DataFrame) -> DataFrame:
     """The word pairs of all phrases and notices: pair (hash), notice, at and pairs (how many it has)."""
     spark = docs.sparkSession
@@ -60,7 +81,8 @@ def scan_licenses(docs: DataFrame, similarity: float = 0.8, most_shift: int = 2)
 
     n_base counts the places of the phrases, first_word and last_word are the smallest and largest
     word such a place starts at (from 0), or NULL. ``labels`` adds the notices found with at least
-    ``similarity`` of their word pairs, on diagonals at most ``most_shift`` apart. ``score`` is the share
+    ``similarity`` of their word pairs, on diagonals at most ``most_shift`` apart, and with all pairs that tell them
+    from related notices, so one place in a text never counts for two related licenses. ``score`` is the share
     of the best phrase or notice that was found, 0 without any. Missing texts count as empty.
     """
     # Every text ends with a marker that joins too, so that texts without a license stay in the result.
@@ -86,14 +108,16 @@ def scan_licenses(docs: DataFrame, similarity: float = 0.8, most_shift: int = 2)
     merged = (
         votes.withColumn("_new", apart.cast("int")).withColumn("span", F.sum("_new").over(by_notice))
         .groupBy("row_no", "doc_id", "n_words", "notice", "span")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("found"), F.first("pairs").alias("pairs"), F.min("diagonal").alias("start"))
-        .withColumn("share", F.col("found") / F.col("pairs"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("ats"))).alias("found"), F.first("pairs").alias("pairs"), F.min("diagonal").alias("start"))
+        .withColumn("share", F.size("found") / F.col("pairs"))
     )
     names = F.array(*[F.lit(x) for x in [*PHRASES.values(), *NOTICES.values()]])
     label = F.when(F.col("notice") >= 0, F.element_at(names, F.greatest(F.col("notice") + 1, F.lit(1))))
     base = (F.col("notice") >= 0) & phrase & (F.col("share") >= 1)
     listed = lambda when: F.array_join(F.sort_array(F.collect_set(F.when(when, label))), ",")
-    sure = base | ((F.col("notice") >= len(PHRASES)) & (F.col("share") >= similarity))
+    telling = F.array(*[F.array(*[F.lit(i) for i in places]).cast("array<int>") for places in telling_pairs()])
+    told_apart = F.size(F.array_except(F.element_at(telling, F.greatest(F.col("notice") + 1, F.lit(1))), "found")) == 0
+    sure = base | ((F.col("notice") >= len(PHRASES)) & (F.col("share") >= similarity) & told_apart)
     return merged.groupBy("row_no", "doc_id", "n_words").agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("bigint").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("bigint").alias("last_word"), listed(base).alias("base_labels"), listed(sure).alias("labels"),

@@ -206,6 +206,18 @@ def test_licenses_are_found_at_their_words(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = "This is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    cc = "This work is licensed under a Creative Commons Attribution{} License."
+    made = {
+        gnu.format(""): "gpl", gnu.format("Lesser "): "lgpl", gnu.format("Library "): "lgpl", gnu.format("Affero "): "agpl",
+        cc.format(" 4.0 International"): "cc-by", cc.format("-ShareAlike 4.0 International"): "cc-by-sa", cc.format("-NonCommercial 3.0 Unported"): "cc-by-nc",
+        cc.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc-sa", f"{gnu.format('')} {gnu.format('Lesser ')}": "gpl,lgpl",
+    }
+    texts = spark.createDataFrame(list(enumerate(made)), "doc_id BIGINT, text STRING")
+    assert {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(texts).collect()} == dict(enumerate(made.values()))
+
+
 def test_counts_of_a_text_match_plain_python():
     for text in ["a b c a b c\n\na b c\nx", "Ä# 1\n \nÄ# 1\n", "", None, "one", "a a a a a", passage(300) + " w1 w2 w3 w1 w2 w3"]:
         m, ws = measure(text), words(text)
