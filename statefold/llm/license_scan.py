@@ -34,6 +34,34 @@ NOTICES = {
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
+#: The other paragraphs of these notices, each found on its own, as in a split or trimmed file.
+NOTICES |= {
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software": "mit",
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "the software is provided as is and the author disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness in no event shall the author be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software": "isc",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties including but not limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed": "bsd",
+    "in no event shall the copyright holder or contributors be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage": "bsd",
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl",
+    "is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details": "gpl",
+    "you should have received a copy of the gnu general public license along with this": "gpl",
+    "is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu lesser general public license for more details": "lgpl",
+    "you should have received a copy of the gnu lesser general public license along with this": "lgpl",
+    "is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu library general public license for more details": "lgpl",
+    "you should have received a copy of the gnu library general public license along with this": "lgpl",
+    "is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose see the gnu affero general public license for more details": "agpl",
+    "you should have received a copy of the gnu affero general public license along with this": "agpl",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "apache",
+    "see the license for the specific language governing permissions and limitations under the license": "apache",
+    "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary for any purpose commercial or non commercial and by any means": "unlicense",
+    "in jurisdictions that recognize copyright laws the author or authors of this software dedicate any and all copyright interest in the software to the public domain": "unlicense",
+    "we make this dedication for the benefit of the public at large and to the detriment of our heirs and successors we intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law": "unlicense",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the authors be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software": "unlicense",
+}
 #: What the Creative Commons licenses add to "attribution", and the versions they name.
 TERMS = {"": "", " sharealike": "-sa", " noncommercial": "-nc", " noderivatives": "-nd", " noncommercial sharealike": "-nc-sa", " noncommercial noderivatives": "-nc-nd"}
 VERSIONS = ("international", "4 0 international", "3 0 unported", "2 5 generic", "2 0 generic")

@@ -218,6 +218,26 @@ def test_related_licenses_are_told_apart(spark):
     assert {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(texts).collect()} == dict(enumerate(made.values()))
 
 
+def test_licenses_are_found_by_any_paragraph(spark):
+    made = {
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, '
+        "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+        "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.": "mit",
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+        "and/or other materials provided with the distribution.": "bsd",
+        "THIS SOFTWARE IS PROVIDED BY THE REGENTS AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED "
+        "WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.": "bsd",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.": "lgpl",
+    }
+    texts = spark.createDataFrame(list(enumerate(made)), "doc_id BIGINT, text STRING")
+    assert {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(texts).collect()} == dict(enumerate(made.values()))
+    for (text, label), telling in zip(license_scan.NOTICES.items(), license_scan.telling_pairs()[len(license_scan.PHRASES) :]):
+        pairs = set(zip(text.split(), text.split()[1:]))
+        for other, other_label in license_scan.NOTICES.items():
+            assert other_label == label or telling or len(pairs & set(zip(other.split(), other.split()[1:]))) < 0.8 * len(pairs)
+
+
 def test_counts_of_a_text_match_plain_python():
     for text in ["a b c a b c\n\na b c\nx", "Ä# 1\n \nÄ# 1\n", "", None, "one", "a a a a a", passage(300) + " w1 w2 w3 w1 w2 w3"]:
         m, ws = measure(text), words(text)
