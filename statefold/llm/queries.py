@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from statefold.llm import (
-    decontamination, license_scan, mixing, near_duplicates, page_text, quality_model, quality_rules, secret_scan, sharding, token_counts,
+    collocations, decontamination, license_scan, minhash_duplicates, mixing, near_duplicates, page_text, quality_model, quality_rules,
+    secret_scan, sharding, token_counts,
 )
 from statefold.llm.common import new_folder, read_table
 
@@ -77,3 +78,13 @@ def tokens_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     scratch = new_folder(spark, "tokens")
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer, f"{scratch}/cache", scratch)
+
+
+def collocations_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"), new_folder(spark, "collocations"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share at least 80% of their word shingles."""
+    return minhash_duplicates.minhash_duplicates(read_table(spark, folder, "documents"), new_folder(spark, "similar"))
