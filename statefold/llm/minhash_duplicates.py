@@ -23,6 +23,8 @@ from statefold.llm.near_duplicates import components
 BINS, BANDS = 128, 32
 #: Sets around one hub are compared in blocks of about this many documents and shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 4_000_000
+#: Up to so many pairs of numbers are sent to every executor, which spares a shuffle of all shingle sets.
+MOST_BROADCAST = 4_000_000
 #: The order in which each bin looks for a filled one to borrow from.
 LENDERS = np.stack([np.random.default_rng(b).permutation(BINS) for b in range(BINS)])
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -125,18 +127,21 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         first = nearer
 
 
-def similar_around_hubs(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_around_hubs(stars: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links (a, b) between documents around the same hub that chains of similar ones join.
 
     ``stars`` has hub, node and n_shingles. Documents around a large hub are dealt to blocks, and every
     two blocks meet in a task of their own.
     """
     wanted = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    blocks = stars.groupBy("hub").agg(wanted.cast("int").alias("blocks"))
+    blocks = stored(stars.groupBy("hub").agg(wanted.cast("int").alias("blocks")), folder, "blocks")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     meeting = stars.join(blocks, "hub").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     group = F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other"))
-    rows = meeting.select("node", group.alias("group")).join(sets, "node").select("group", "node", "shingles")
+    meeting = stored(meeting.select("node", group.alias("group")), folder, "meeting")
+    if meeting.count() <= MOST_BROADCAST:
+        meeting = F.broadcast(meeting)
+    rows = sets.join(meeting, "node").select("group", "node", "shingles")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, nodes, held = None, [], []
@@ -172,17 +177,16 @@ def minhash_duplicates(docs: DataFrame, folder: str, shingle_words: int = 4, per
     once in 20 million times.
     """
     rows = stored(sketches(docs, shingle_words).withColumn("row", F.monotonically_increasing_id()), folder, "sketches")
-    filled = rows.where("n_shingles > 0")
-    nodes = stored(filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), folder, "nodes")
-    firsts = filled.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
-    entries = stored(firsts.select(F.col("row").alias("node"), "n_shingles", F.explode("bands").alias("bucket")), folder, "entries")
+    nodes = rows.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min_by("bands", "row").alias("bands")
+    )
+    nodes = stored(nodes, folder, "nodes")
+    entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("members")).where("members > 1").drop("members")
-    stars = entries.join(stored(hubs, folder, "hubs"), "bucket").select("hub", "node", "n_shingles").distinct()
-    stars = stored(stars, folder, "stars")
-    around = stored(stars.select("node").distinct(), folder, "around")
-    sets = stored(filled.select(F.col("row").alias("node"), "shingles").join(around, "node", "left_semi"), folder, "sets")
+    stars = stored(entries.join(stored(hubs, folder, "hubs"), "bucket").select("hub", "node", "n_shingles").distinct(), folder, "stars")
+    sets = rows.select(F.col("row").alias("node"), "shingles")
 
-    roots = components(similar_around_hubs(stars, sets, percent), folder)
+    roots = components(similar_around_hubs(stars, sets, percent, folder), folder)
     placed = stored(roots.join(nodes, "node").select("digest", "root", "first_id").unionByName(
         nodes.join(roots.select(F.col("root").alias("node")).distinct(), "node").select("digest", F.col("node").alias("root"), "first_id")
     ), folder, "placed")

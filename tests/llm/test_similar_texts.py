@@ -109,7 +109,7 @@ def test_collocations_match_counting_everything(spark, empty, monkeypatch):
 
 def test_collocation_scores_are_exact_beyond_64_bits(spark):
     n, a, left, right = 10**15 + 7, 10**12 + 1, 10**12 + 3, 10**12 + 9
-    frequent = spark.createDataFrame([("en", 2, "x y", a), ("en", 1, "x", left), ("en", 1, "y", right)], collocations.COUNTS)
+    frequent = spark.createDataFrame([("en", 2, "x y", a), ("en", 1, "x", left), ("en", 1, "y", right)], "lang STRING, size INT, phrase STRING, n BIGINT")
     row = collocations.scored_cuts(frequent.where("size = 2"), frequent, spark.createDataFrame([("en", n)], "lang STRING, words BIGINT")).first()
     assert row["score"] == 1000 * a * n // (left * right)
 
