@@ -35,6 +35,8 @@ OVERWRITTEN_FIELDS: list[str] = ["order_status", "delivery_date"]
 KEPT_FIELDS: list[str] = [f for f in ORDER_FIELDS if f != ORDER_KEY and f not in OVERWRITTEN_FIELDS]
 TABLE_COLUMNS: list[str] = ORDER_FIELDS + ["updated_time"]
 PARTITION_COLUMN = "category"
+# Second partition level of large orders tables: a hash of the order id.
+KEY_BUCKET = "key_bucket"
 
 ORDER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t, _ in ORDER_FIELD_SPECS])
 TABLE_SCHEMA = T.StructType(list(ORDER_SCHEMA.fields) + [T.StructField("updated_time", T.TimestampType(), True)])

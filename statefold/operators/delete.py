@@ -24,11 +24,12 @@ def delete_keys(table: OrdersTable, keys: DataFrame, key: str = ORDER_KEY) -> li
     pcols = list(table.partition_by)
     stored = table.stored()
     doomed_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    hit = stored.select(key, *pcols).join(doomed_keys, key, "left_semi")
+    places = table.with_bucket(doomed_keys.withColumnRenamed(key, ORDER_KEY))
+    hit = stored.select(ORDER_KEY, *pcols).join(places, table.join_columns, "left_semi")
     touched = [tuple(r[p] for p in pcols) for r in hit.select(*pcols).distinct().collect()]
     if not touched:
         return []
-    remaining = without_keys(stored.where(partition_predicate(table.partition_by, touched)), doomed_keys, key)
+    remaining = without_keys(stored.where(partition_predicate(table.partition_by, touched)), places)
     survivors = {tuple(r[p] for p in pcols) for r in remaining.select(*pcols).distinct().collect()}
     overwrite_partitions(table.name, remaining, table.partition_by)
     empty_partitions(spark, table.name, table.partition_by, [t for t in touched if t not in survivors])

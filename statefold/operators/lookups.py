@@ -3,6 +3,9 @@
 Keys and names compare as exact text (case, white space and Unicode form matter) and NULL never
 matches, which is plain SQL equality. Probe sides (spot checks, delete requests) are small next
 to the table; Spark's adaptive execution broadcasts them once their size is known.
+
+Where both sides have a ``key_bucket`` (``OrdersTable.stored()`` and ``OrdersTable.with_bucket(probes)``),
+lookups by order id read only the buckets that the probes fall into.
 """
 
 from __future__ import annotations
@@ -10,7 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statefold.functions.schema import ORDER_KEY, TABLE_COLUMNS
+from statefold.functions.schema import KEY_BUCKET, ORDER_KEY, TABLE_COLUMNS
+
+
+def bucket_of_both(probes: DataFrame, table: DataFrame) -> list[str]:
+    return [KEY_BUCKET] if KEY_BUCKET in probes.columns and KEY_BUCKET in table.columns else []
 
 
 def count_rows(df: DataFrame, alias: str = "row_count") -> DataFrame:
@@ -34,12 +41,14 @@ def most_recent(df: DataFrame, k: int = 20, time_col: str = "updated_time", key:
 
 def lookup_by_key(probes: DataFrame, table: DataFrame, probe_id: str, key: str = ORDER_KEY) -> DataFrame:
     """Every pair of a probe and a stored row with the same key; the probe's id and the row."""
-    p = probes.where(F.col(key).isNotNull()).select(probe_id, key)
-    return p.join(table, key, "inner").select(probe_id, *TABLE_COLUMNS)
+    on = [key, *bucket_of_both(probes, table)]
+    p = probes.where(F.col(key).isNotNull()).select(probe_id, *on)
+    return p.join(table, on, "inner").select(probe_id, *TABLE_COLUMNS)
 
 
 def lookup_on(probes: DataFrame, table: DataFrame, probe_id: str, on: list[str]) -> DataFrame:
     """Every pair of a probe and a stored row equal on all ``on`` columns."""
+    on = [*on, *bucket_of_both(probes, table)]
     p = probes.where(F.col(on[0]).isNotNull()).select(probe_id, *on)
     for c in on[1:]:
         p = p.where(F.col(c).isNotNull())
@@ -53,6 +62,7 @@ def count_matches(probes: DataFrame, table: DataFrame, probe_id: str, on: list[s
     small one), then aggregated per ``on`` value, so repeated rows and hot keys fold map-side
     and only matched rows reach the shuffle.
     """
+    on = [*on, *bucket_of_both(probes, table)]
     wanted = probes.select(*on).dropna().distinct()
     counts = table.join(wanted, on, "left_semi").groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     return probes.select(probe_id, *on).join(counts, on, "left").select(
@@ -69,8 +79,7 @@ def keys_of_lists(requests: DataFrame, list_col: str, request_id: str | None = N
 
 def rows_in_lists(requests: DataFrame, table: DataFrame, list_col: str, request_id: str, key: str = ORDER_KEY) -> DataFrame:
     """For each request, the stored rows whose key is in its list (a repeated element once)."""
-    keys = keys_of_lists(requests, list_col, request_id, key)
-    return keys.join(table, key, "inner").select(request_id, *TABLE_COLUMNS)
+    return lookup_by_key(keys_of_lists(requests, list_col, request_id, key), table, request_id, key)
 
 
 def duplicate_keys(table: DataFrame, key: str = ORDER_KEY) -> DataFrame:

@@ -11,6 +11,8 @@ On a table with bookkeeping positions a change only applies when it is newer tha
 row already holds, so replays and late arrivals are no-ops. Offsets only compare within one log
 partition; between partitions the change that is merged later wins.
 
+On a table with key buckets the batch's buckets are the only ones probed and rewritten.
+
 The upsert first probes the table's key column with the batch keys, learns which partitions
 hold rows that change, and rewrites only those. The batch is cached before it is joined, so
 Spark knows its exact size and broadcasts it only when it is small.
@@ -24,12 +26,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statefold.functions.schema import KEPT_FIELDS, ORDER_KEY, OVERWRITTEN_FIELDS, TABLE_COLUMNS
+from statefold.functions.schema import KEPT_FIELDS, KEY_BUCKET, ORDER_KEY, OVERWRITTEN_FIELDS, TABLE_COLUMNS
 from statefold.operators.collapse import precedes, supersedes
 from statefold.plans.tables import (
     TRACKING_COLUMNS,
     OrdersTable,
     empty_partitions,
+    key_bucket,
     normalized_category,
     overwrite_partitions,
     partition_predicate,
@@ -60,12 +63,12 @@ def _all(*conds: Column) -> Column:
     return out
 
 
-def _prefixed(changes: DataFrame, at: Column) -> DataFrame:
+def _prefixed(changes: DataFrame, at: Column, key_buckets: int = 1) -> DataFrame:
     """The changes with every column but the key prefixed, and the time each is made at."""
     cols = KEPT_FIELDS + OVERWRITTEN_FIELDS + TRACKING_COLUMNS
     return changes.select(
         F.col(ORDER_KEY), *[F.col(c).alias(f"c_{c}") for c in cols], at.alias("c_updated_time")
-    ).withColumn("c_category", normalized_category(F.col("c_category")))
+    ).withColumns({"c_category": normalized_category(F.col("c_category")), f"c_{KEY_BUCKET}": key_bucket(key_buckets)})
 
 
 def _guards(tracked: bool) -> tuple[Column, Column]:
@@ -151,14 +154,14 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column) -> UpsertResult:
     """
     stored = table.stored()
     pcols = list(table.partition_by)
-    c = _prefixed(changes, at.cast(table.time_type())).persist(StorageLevel.MEMORY_AND_DISK)
+    c = _prefixed(changes, at.cast(table.time_type()), table.key_buckets).persist(StorageLevel.MEMORY_AND_DISK)
     present = None
     try:
         if not c.count():
             return UpsertResult(0, 0, [])
-        probe = c.select(ORDER_KEY, "c_last_position", "c_first_position", *[f"c_{p}" for p in pcols])
+        probe = table.with_bucket(c.select(ORDER_KEY, "c_last_position", "c_first_position", *[f"c_{p}" for p in pcols]))
         keys = stored.select(ORDER_KEY, *pcols, *(TRACKING_COLUMNS if table.tracked else []))
-        present = keys.join(probe, ORDER_KEY, "inner").persist(StorageLevel.MEMORY_AND_DISK)
+        present = keys.join(probe, table.join_columns, "inner").persist(StorageLevel.MEMORY_AND_DISK)
         take_last, take_first = _guards(table.tracked)
         flagged = present.select("*", take_last.alias("_take_last"), take_first.alias("_take_first"))
         moves = F.col("_take_first") & ~_all(*[F.col(p).eqNullSafe(F.col(f"c_{p}")) for p in pcols])

@@ -35,7 +35,7 @@ from statefold.functions.codec import (
     parse_raw,
     payload_text,
 )
-from statefold.functions.schema import ORDER_FIELDS, ORDER_TOPIC, TABLE_COLUMNS
+from statefold.functions.schema import KEY_BUCKET, ORDER_FIELDS, ORDER_TOPIC, TABLE_COLUMNS
 from statefold.operators import lookups
 from statefold.operators.collapse import collapse_per_key
 from statefold.operators.delete import delete_keys
@@ -117,7 +117,7 @@ def seeded_orders(
     spark: SparkSession,
     sf_dir: str,
     ws: Workspace,
-    partition_by: tuple[str, ...] = ("category",),
+    partition_by: tuple[str, ...] = ("category", KEY_BUCKET),
     tracked: bool = False,
 ) -> OrdersTable:
     """A fresh orders table in the workspace holding the stored rows."""

@@ -1,7 +1,8 @@
 """Catalog tables for current-state orders and staged batches, on Spark's own writers.
 
-The orders table is a Parquet catalog table partitioned by ``category`` (or by ``category``
-and ``order_date``). Changes rewrite whole partitions with dynamic partition overwrite: Spark
+The orders table is a Parquet catalog table partitioned by ``category`` and then by ``key_bucket``,
+a hash of the order id (or by ``order_date``). A batch of few keys then touches few buckets, and a
+lookup by key reads one bucket of each category. Changes rewrite whole partitions with dynamic partition overwrite: Spark
 writes the new files to a staging folder and swaps each touched partition only once every task
 has finished, so a failed or retried task never leaves half a partition behind. The swap
 itself assumes one writer and is not atomic across partitions; a row-level catalog (Iceberg,
@@ -20,12 +21,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.functions.schema import ORDER_FIELDS, ORDER_KEY, PARTITION_COLUMN, TABLE_COLUMNS, column_ddl
+from statefold.functions.schema import KEY_BUCKET, ORDER_FIELDS, ORDER_KEY, PARTITION_COLUMN, TABLE_COLUMNS, column_ddl
 from statefold.plans.workspace import session_conf
 
 POSITION_DDL = "STRUCT<partition: INT, offset: BIGINT>"
 TRACKING_COLUMNS = ["first_position", "last_position"]
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+# Property of an orders table with key buckets: how many there are.
+BUCKETS_PROPERTY = "statefold.key_buckets"
 STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
@@ -37,6 +40,7 @@ class OrdersTable:
     name: str
     partition_by: tuple[str, ...] = (PARTITION_COLUMN,)
     tracked: bool = False
+    key_buckets: int = 1
 
     def stored(self) -> DataFrame:
         """All stored columns, bookkeeping included, in table order."""
@@ -51,6 +55,20 @@ class OrdersTable:
         self.spark.catalog.refreshTable(self.name)
         return self.read()
 
+    def with_bucket(self, rows: DataFrame, key: str = ORDER_KEY) -> DataFrame:
+        """``rows`` with the bucket their key is in, for joins with the table that skip other buckets.
+
+        Rows without a key go. Spark prunes partitions by a join only where the other side has a filter
+        that may drop rows, which a plain NOT NULL check does not count as; hence the comparison.
+        """
+        present = rows.where(F.col(key) >= F.lit(""))
+        return present.withColumn(KEY_BUCKET, key_bucket(self.key_buckets, key)) if KEY_BUCKET in self.partition_by else present
+
+    @property
+    def join_columns(self) -> list[str]:
+        """The columns that tell where an order is: its id and, if the table has buckets, the bucket."""
+        return [ORDER_KEY, *[c for c in self.partition_by if c == KEY_BUCKET]]
+
     @property
     def columns(self) -> list[str]:
         return self.stored().columns
@@ -59,26 +77,47 @@ class OrdersTable:
         return self.stored().schema["updated_time"].dataType
 
 
+def key_bucket(buckets: int, key: str = ORDER_KEY) -> Column:
+    """The bucket of an order id."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 def create_orders_table(
     spark: SparkSession,
     name: str,
     partition_by: tuple[str, ...] = (PARTITION_COLUMN,),
     tracked: bool = False,
     time_type: str = "TIMESTAMP",
+    key_buckets: int = 4,
 ) -> OrdersTable:
-    """``CREATE TABLE IF NOT EXISTS`` the orders table; an existing table is left as it is."""
+    """``CREATE TABLE IF NOT EXISTS`` the orders table; an existing table is left as it is.
+
+    With ``key_bucket`` among the partition columns, ids are dealt to ``key_buckets`` buckets, for good. Choose
+    the number so that a bucket of a large category is still a few large files.
+    """
     extra = ""
+    bucketed = KEY_BUCKET in partition_by
     if tracked:
         extra = (
             f",\n  first_position {POSITION_DDL} COMMENT 'Log position behind the kept fields'"
             f",\n  last_position {POSITION_DDL} COMMENT 'Log position behind status and delivery date'"
         )
+    if bucketed:
+        extra += f",\n  {KEY_BUCKET} INT COMMENT 'Hash of the order id'"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (\n  {column_ddl(True, time_type)}{extra}\n)\n"
         f"USING parquet\nPARTITIONED BY ({', '.join(partition_by)})"
+        + (f"\nTBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{key_buckets}')" if bucketed else "")
     )
     existing_tracked = all(c in spark.table(name).columns for c in TRACKING_COLUMNS)
-    return OrdersTable(spark, name, tuple(partition_by), existing_tracked)
+    if bucketed:
+        key_buckets = int(table_property(spark, name, BUCKETS_PROPERTY) or key_buckets)
+    return OrdersTable(spark, name, tuple(partition_by), existing_tracked, key_buckets if bucketed else 1)
+
+
+def table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    found = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == key).first()
+    return found["value"] if found else None
 
 
 def create_staging_table(spark: SparkSession, name: str, positions: bool = False) -> None:
@@ -114,6 +153,8 @@ def seed_orders(table: OrdersTable, rows: DataFrame) -> None:
     for c in TRACKING_COLUMNS:
         if table.tracked:
             df = df.withColumn(c, F.lit(None).cast(POSITION_DDL))
+    if KEY_BUCKET in table.partition_by:
+        df = df.withColumn(KEY_BUCKET, key_bucket(table.key_buckets))
     aligned(rebalanced(df, table.partition_by), table.name, table.spark).write.insertInto(table.name)
 
 
