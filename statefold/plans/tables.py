@@ -170,6 +170,11 @@ def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str]) -> Da
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
 
 
+def append_rows(table: str, rows: DataFrame) -> None:
+    """Add rows to the table, whatever order their columns are in."""
+    aligned(rows, table, rows.sparkSession).write.insertInto(table)
+
+
 def overwrite_partitions(table: str, rows: DataFrame, partition_by=None) -> None:
     """Replace exactly the partitions that ``rows`` holds values for; others stay untouched."""
     if partition_by:

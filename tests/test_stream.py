@@ -95,7 +95,7 @@ def test_read_stream_is_each_message_once(spark, sf):
 def side_rows(spark, ingest):
     """Progress, rejects and metrics of a run without their times."""
     return [
-        sorted(map(tuple, spark.table(ingest.progress_table).drop("batch_time").collect())),
+        sorted(map(tuple, spark.table(ingest.progress_table).drop("batch_time", "fold").collect())),
         sorted(map(tuple, spark.table(ingest.rejects_table).select("batch_id", "partition", "offset").collect())),
         sorted(map(tuple, spark.table(ingest.metrics_table).select("batchId", "numInputRows").collect())),
     ]
@@ -116,6 +116,25 @@ def test_failed_batch_leaves_no_trace_after_a_restart(spark, sf):
     run_to_end(ingest.start(stream, ws.path("checkpoint")), True, ingest)
     assert table_rows(table.read()) == table_rows(smooth.table.read()) == expected_table(spark, sf)
     assert side_rows(spark, ingest) == side_rows(spark, smooth)
+    # The side tables gain a partition per fold, not per batch.
+    batches = spark.table(ingest.metrics_table).count()
+    for table in (ingest.changes_table, ingest.progress_table, ingest.metrics_table):
+        folds = sorted(r["fold"] for r in spark.table(table).select("fold").distinct().collect())
+        assert folds == list(range(0, batches, 2))
+    timed = spark.table(smooth.metrics_table).where("triggerMs >= durationMs")
+    assert timed.count() == spark.table(smooth.metrics_table).count() == batches
+
+
+def test_recovery_drill_fails_and_recovers_on_a_short_log(spark, sf, caplog):
+    with caplog.at_level("INFO", logger=stream_jobs.__name__):
+        recovered = table_rows(stream_jobs.stream_resume_after_failure(spark, sf))
+    assert "failed as planned" in caplog.text
+    ws = new_workspace(spark, "drill_smooth")
+    smooth = stream_jobs._ingest(spark, sf, ws)
+    topic = "shop.store-orders"
+    write_replay_segments(jobs.load(spark, sf, "store_order_log"), ws.path("log"), topic=topic)
+    run_to_end(smooth.start(read_log_stream(spark, ws.path("log"), topic), ws.path("checkpoint")), True, smooth)
+    assert recovered == table_rows(smooth.table.read())
 
 
 def test_batches_between_folds_leave_the_orders_files_alone(spark, sf):
