@@ -6,6 +6,8 @@ with a static overwrite, because a dynamic overwrite skips partitions it writes
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,21 @@ def without_keys(table: DataFrame, keys: DataFrame, key: str = ORDER_KEY) -> Dat
     return table.join(keys.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
 
 
+def delete_in_place(table: OrdersTable, keys: DataFrame) -> None:
+    """Delete the keys' rows with one DELETE statement, which the table's format commits as a whole."""
+    view = f"statefold_deleted_{uuid.uuid4().hex[:12]}"
+    keys.createOrReplaceTempView(view)
+    try:
+        table.spark.sql(f"DELETE FROM {table.name} WHERE {ORDER_KEY} IN (SELECT {ORDER_KEY} FROM {view})")
+    finally:
+        table.spark.catalog.dropTempView(view)
+
+
 def delete_keys(table: OrdersTable, keys: DataFrame, key: str = ORDER_KEY) -> list[tuple]:
-    """Remove every stored row whose key is in ``keys``. Returns the rewritten partitions."""
+    """Remove every stored row whose key is in ``keys``, in place where the table's format can.
+
+    Returns the partitions that lose rows.
+    """
     spark = table.spark
     pcols = list(table.partition_by)
     stored = table.stored()
@@ -29,6 +44,9 @@ def delete_keys(table: OrdersTable, keys: DataFrame, key: str = ORDER_KEY) -> li
     touched = [tuple(r[p] for p in pcols) for r in hit.select(*pcols).distinct().collect()]
     if not touched:
         return []
+    if table.row_level:
+        delete_in_place(table, places)
+        return touched
     remaining = without_keys(stored.where(partition_predicate(table.partition_by, touched)), places)
     survivors = {tuple(r[p] for p in pcols) for r in remaining.select(*pcols).distinct().collect()}
     overwrite_partitions(table.name, remaining, table.partition_by)

@@ -81,18 +81,36 @@ def _guards(tracked: bool) -> tuple[Column, Column]:
     return take_last, take_first
 
 
-def _apply(joined: DataFrame, tracked: bool, columns: list[str]) -> DataFrame:
-    """Stored rows left-joined with their (prefixed) change, after the update rules."""
+def _updates(tracked: bool, columns: list[str]) -> dict[str, Column]:
+    """What the update rules make of each column of a stored row that is joined with its (prefixed) change."""
     take_last, take_first = _guards(tracked)
     out = {}
     for c in columns:
-        if c in KEPT_FIELDS or c == "first_position":
+        if tracked and (c in KEPT_FIELDS or c == "first_position"):
             out[c] = F.when(take_first, F.col(f"c_{c}")).otherwise(F.col(c))
         elif c in OVERWRITTEN_FIELDS or c in ("updated_time", "last_position"):
             out[c] = F.when(take_last, F.col(f"c_{c}")).otherwise(F.col(c))
-        else:
-            out[c] = F.col(c)
-    return joined.select(*[v.alias(k) for k, v in out.items()])
+    return out
+
+
+def _apply(joined: DataFrame, tracked: bool, columns: list[str]) -> DataFrame:
+    """Stored rows left-joined with their (prefixed) change, after the update rules."""
+    updates = _updates(tracked, columns)
+    return joined.select(*[updates.get(c, F.col(c)).alias(c) for c in columns])
+
+
+def merge_in_place(table: OrdersTable, changes: DataFrame) -> None:
+    """Apply the (prefixed) changes with one MERGE statement, which the table's format commits as a whole."""
+    take_last, take_first = _guards(table.tracked)
+    source = changes.withColumnRenamed(ORDER_KEY, f"c_{ORDER_KEY}")
+    (
+        source.mergeInto(table.name, _all(*[F.col(c) == F.col(f"c_{c}") for c in table.join_columns]))
+        .whenMatched(take_last | take_first)
+        .update(_updates(table.tracked, table.columns))
+        .whenNotMatched()
+        .insert({c: F.col(f"c_{c}") for c in table.columns})
+        .merge()
+    )
 
 
 def _inserts(new: DataFrame, columns: list[str]) -> DataFrame:
@@ -147,8 +165,8 @@ def _effects(new: DataFrame, flagged: DataFrame, moves: Column, pcols: list[str]
 
 
 def upsert(table: OrdersTable, changes: DataFrame, at: Column) -> UpsertResult:
-    """Merge a collapsed batch (one row per key) into ``table``, rewriting only the partitions
-    that hold changed or new rows. An empty or no-op batch writes nothing.
+    """Merge a collapsed batch (one row per key) into ``table``: in place where its format can, else
+    rewriting only the partitions that hold changed or new rows. An empty or no-op batch writes nothing.
 
     ``at`` is evaluated on the changes, so each may carry its own time.
     """
@@ -170,6 +188,10 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column) -> UpsertResult:
         touched = list(effects)
         if not touched:
             return UpsertResult(0, 0, [])
+        result = UpsertResult(sum(r["inserted"] for r in effects.values()), sum(r["updated"] for r in effects.values()), touched)
+        if table.row_level:
+            merge_in_place(table, c)
+            return result
         # A partition whose rows all move out, and which gains none, gets no output row; a
         # dynamic overwrite would leave its old files, so it is emptied explicitly.
         emptied = [p for p, r in effects.items() if r["moved_out"] and not r["inserted"] and not r["moved_in"]]
@@ -182,9 +204,7 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column) -> UpsertResult:
         out = _apply(rows, table.tracked, stored.columns).unionByName(_inserts(new, stored.columns))
         overwrite_partitions(table.name, out, table.partition_by)
         empty_partitions(table.spark, table.name, table.partition_by, emptied)
-        return UpsertResult(
-            sum(r["inserted"] for r in effects.values()), sum(r["updated"] for r in effects.values()), touched
-        )
+        return result
     finally:
         for df in (present, c):
             if df is not None:

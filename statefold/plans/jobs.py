@@ -61,7 +61,7 @@ from statefold.plans.tables import (
 )
 from statefold.plans.workspace import Workspace, new_workspace
 from statefold.sources.dumps import parse_uploads, rejected_uploads
-from statefold.sources.log import distinct_messages, on_topic, read_log
+from statefold.sources.log import distinct_messages, on_topic, read_kafka_from, read_log
 from statefold.sources.sinks import hash_partition, publish
 
 log = logging.getLogger(__name__)
@@ -384,9 +384,14 @@ def detect_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return offset_gaps(load(spark, sf_dir, "order_log"))
 
 
-def read_log_from_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order topic from the checkpoint's committed positions onward."""
+def read_log_from_offsets(spark: SparkSession, sf_dir: str, kafka_servers: str | None = None) -> DataFrame:
+    """The order topic from the checkpoint's committed positions onward: from Kafka when servers are
+    given, else from the mirrored log."""
     progress = on_topic(load(spark, sf_dir, "checkpoint_log"))
+    if kafka_servers:
+        # One row per partition of the topic.
+        starts = resume_offsets(progress).select("topic", "partition", "start_offset").collect()
+        return read_kafka_from(spark, kafka_servers, [tuple(r) for r in starts])
     return distinct_messages(from_offsets(on_topic(load(spark, sf_dir, "order_log")), resume_offsets(progress)))
 
 

@@ -5,8 +5,9 @@ a hash of the order id (or by ``order_date``). A batch of few keys then touches
 lookup by key reads one bucket of each category. Changes rewrite whole partitions with dynamic partition overwrite: Spark
 writes the new files to a staging folder and swaps each touched partition only once every task
 has finished, so a failed or retried task never leaves half a partition behind. The swap
-itself assumes one writer and is not atomic across partitions; a row-level catalog (Iceberg,
-Delta) gives atomic commits and is used through :func:`merge_into_catalog` when installed.
+itself assumes one writer and is not atomic across partitions. Table formats that change rows in place
+(Iceberg, Delta) have atomic commits; with ``spark.statefold.tableFormat`` set to one of them, orders tables
+are created in it, and merges and deletes are single statements.
 
 A table may carry two bookkeeping columns, ``first_position`` and ``last_position``: the log
 positions of the events that set its kept and its overwritten fields. With them a late or
@@ -29,6 +30,8 @@ TRACKING_COLUMNS = ["first_position", "last_position"]
 DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 # Property of an orders table with key buckets: how many there are.
 BUCKETS_PROPERTY = "statefold.key_buckets"
+FORMAT_SETTING = "spark.statefold.tableFormat"
+ROW_LEVEL_FORMATS = {"iceberg", "delta"}
 STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
@@ -41,6 +44,12 @@ class OrdersTable:
     partition_by: tuple[str, ...] = (PARTITION_COLUMN,)
     tracked: bool = False
     key_buckets: int = 1
+    format: str = "parquet"
+
+    @property
+    def row_level(self) -> bool:
+        """Whether the table's format supports MERGE and DELETE."""
+        return self.format in ROW_LEVEL_FORMATS
 
     def stored(self) -> DataFrame:
         """All stored columns, bookkeeping included, in table order."""
@@ -97,6 +106,7 @@ def create_orders_table(
     """
     extra = ""
     bucketed = KEY_BUCKET in partition_by
+    table_format = spark.conf.get(FORMAT_SETTING, "parquet").lower()
     if tracked:
         extra = (
             f",\n  first_position {POSITION_DDL} COMMENT 'Log position behind the kept fields'"
@@ -106,13 +116,13 @@ def create_orders_table(
         extra += f",\n  {KEY_BUCKET} INT COMMENT 'Hash of the order id'"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (\n  {column_ddl(True, time_type)}{extra}\n)\n"
-        f"USING parquet\nPARTITIONED BY ({', '.join(partition_by)})"
+        f"USING {table_format}\nPARTITIONED BY ({', '.join(partition_by)})"
         + (f"\nTBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{key_buckets}')" if bucketed else "")
     )
     existing_tracked = all(c in spark.table(name).columns for c in TRACKING_COLUMNS)
     if bucketed:
         key_buckets = int(table_property(spark, name, BUCKETS_PROPERTY) or key_buckets)
-    return OrdersTable(spark, name, tuple(partition_by), existing_tracked, key_buckets if bucketed else 1)
+    return OrdersTable(spark, name, tuple(partition_by), existing_tracked, key_buckets if bucketed else 1, table_format)
 
 
 def table_property(spark: SparkSession, table: str, key: str) -> str | None:
@@ -242,26 +252,3 @@ def compact_table(spark: SparkSession, table: OrdersTable, rows_per_file: int =
     overwrite_partitions(table.name, rows)
     return n
 
-
-def merge_into_catalog(spark: SparkSession, table: str, changes: DataFrame, at: Column) -> None:
-    """Row-level upsert for catalogs with MERGE support (Iceberg, Delta): new keys insert the
-    collapsed row, known keys update status, delivery date and update time.
-
-    Untested here: no row-level catalog is installed in this environment.
-    """
-    src = changes.withColumn("updated_time", at)
-    (
-        src.alias("s")
-        .mergeInto(table, F.expr(f"{table}.order_id = s.order_id"))
-        .whenMatched()
-        .update(
-            {
-                "order_status": F.col("s.order_status"),
-                "delivery_date": F.col("s.delivery_date"),
-                "updated_time": F.col("s.updated_time"),
-            }
-        )
-        .whenNotMatched()
-        .insert({c: F.col(f"s.{c}") for c in ORDER_FIELDS + ["updated_time"]})
-        .merge()
-    )

@@ -39,15 +39,6 @@ def position(partition: Column | str = "partition", offset: Column | str = "offs
     return F.struct(p.alias("partition"), o.alias("offset"))
 
 
-def kafka_available(spark: SparkSession) -> bool:
-    """True when Spark's Kafka connector is on the classpath."""
-    try:
-        spark._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
-        return True
-    except Exception:
-        return False
-
-
 def kafka_stream_options(
     bootstrap_servers: str,
     topic: str = ORDER_TOPIC,
@@ -82,6 +73,23 @@ def starting_offsets_json(starts: list[tuple[str, int, int]]) -> str:
     return json.dumps(by_topic, sort_keys=True)
 
 
+def kafka_batch_options(bootstrap_servers: str, starts: list[tuple[str, int, int]]) -> dict[str, str]:
+    """Options for ``read.format("kafka")``: every (topic, partition, offset) of ``starts`` up to the topic's end."""
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": ",".join(sorted({topic for topic, _, _ in starts})),
+        "startingOffsets": starting_offsets_json(starts),
+        "endingOffsets": "latest",
+        "failOnDataLoss": "true",
+    }
+
+
+def read_kafka_from(spark: SparkSession, kafka_servers: str, starts: list[tuple[str, int, int]]) -> DataFrame:
+    """The messages from the given offsets on, as a batch. Kafka wants an offset for every partition of the
+    topic; -2 stands for its earliest message."""
+    return spark.read.format("kafka").options(**kafka_batch_options(kafka_servers, starts)).load().select(*ENVELOPE_COLUMNS)
+
+
 def write_replay_segments(
     df: DataFrame, path: str, max_messages_per_file: int = MAX_MESSAGES_PER_BATCH, topic: str = ORDER_TOPIC
 ) -> None:
