@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.schema import ORDER_KEY
-from statefold.plans.tables import OrdersTable, empty_partitions, overwrite_partitions, partition_predicate
+from statefold.plans.tables import OrdersTable, empty_partitions, overwrite_partitions, rows_of_partitions
 
 
 def without_keys(table: DataFrame, keys: DataFrame, key: str = ORDER_KEY) -> DataFrame:
@@ -47,8 +47,8 @@ def delete_keys(table: OrdersTable, keys: DataFrame, key: str = ORDER_KEY) -> li
     if table.row_level:
         delete_in_place(table, places)
         return touched
-    remaining = without_keys(stored.where(partition_predicate(table.partition_by, touched)), places)
+    remaining = without_keys(rows_of_partitions(table, touched), places)
     survivors = {tuple(r[p] for p in pcols) for r in remaining.select(*pcols).distinct().collect()}
-    overwrite_partitions(table.name, remaining, table.partition_by)
+    overwrite_partitions(table.name, remaining, table.partition_by, len(touched))
     empty_partitions(spark, table.name, table.partition_by, [t for t in touched if t not in survivors])
     return touched

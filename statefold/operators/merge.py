@@ -35,7 +35,7 @@ from statefold.plans.tables import (
     key_bucket,
     normalized_category,
     overwrite_partitions,
-    partition_predicate,
+    rows_of_partitions,
 )
 
 
@@ -197,12 +197,12 @@ def upsert(table: OrdersTable, changes: DataFrame, at: Column) -> UpsertResult:
         emptied = [p for p, r in effects.items() if r["moved_out"] and not r["inserted"] and not r["moved_in"]]
         if emptied:
             moved = flagged.where(moves).select(ORDER_KEY)
-            left = stored.where(partition_predicate(table.partition_by, emptied)).join(moved, ORDER_KEY, "left_anti")
+            left = rows_of_partitions(table, emptied).join(moved, ORDER_KEY, "left_anti")
             kept = {tuple(r) for r in left.select(*pcols).distinct().collect()}
             emptied = [p for p in emptied if p not in kept]
-        rows = stored.where(partition_predicate(table.partition_by, touched)).join(c, ORDER_KEY, "left")
+        rows = rows_of_partitions(table, touched).join(c, ORDER_KEY, "left")
         out = _apply(rows, table.tracked, stored.columns).unionByName(_inserts(new, stored.columns))
-        overwrite_partitions(table.name, out, table.partition_by)
+        overwrite_partitions(table.name, out, table.partition_by, len(touched))
         empty_partitions(table.spark, table.name, table.partition_by, emptied)
         return result
     finally:

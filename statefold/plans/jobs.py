@@ -527,6 +527,7 @@ def apply_batches(
     table_name: str,
     time_type: str = "TIMESTAMP",
     stage_path: str | None = None,
+    partition_by: tuple[str, ...] = ("category",),
 ) -> OrdersTable:
     """Apply the event batches in ``batch_col`` order to an empty orders table.
 
@@ -535,7 +536,7 @@ def apply_batches(
     batch, so each batch reads only its own files and a lost executor recomputes from there.
     Only the distinct batch ids reach the driver.
     """
-    table = create_orders_table(spark, table_name, time_type=time_type)
+    table = create_orders_table(spark, table_name, partition_by, time_type=time_type)
     if stage_path:
         events.write.partitionBy(batch_col).parquet(stage_path)
         events = spark.read.parquet(stage_path)

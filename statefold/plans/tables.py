@@ -32,6 +32,9 @@ DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 BUCKETS_PROPERTY = "statefold.key_buckets"
 FORMAT_SETTING = "spark.statefold.tableFormat"
 ROW_LEVEL_FORMATS = {"iceberg", "delta"}
+FILES_PER_TASK = 100
+# Up to so many partitions are named one by one in a filter.
+MOST_NAMED = 500
 STATIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
@@ -168,7 +171,7 @@ def seed_orders(table: OrdersTable, rows: DataFrame) -> None:
     aligned(rebalanced(df, table.partition_by), table.name, table.spark).write.insertInto(table.name)
 
 
-def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str]) -> DataFrame:
+def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str], tasks: int = 0) -> DataFrame:
     """Rows clustered by partition values before a write, so each partition gets few files,
     and sorted by key inside each file.
 
@@ -177,7 +180,7 @@ def rebalanced(rows: DataFrame, partition_by: tuple[str, ...] | list[str]) -> Da
     each row group's key range narrow, so key lookups prune row groups by their statistics.
     """
     keys = [*partition_by, ORDER_KEY] if ORDER_KEY in rows.columns else list(partition_by)
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*keys)
+    return rows.hint("rebalance", *([tasks] if tasks else []), *partition_by).sortWithinPartitions(*keys)
 
 
 def append_rows(table: str, rows: DataFrame) -> None:
@@ -185,11 +188,19 @@ def append_rows(table: str, rows: DataFrame) -> None:
     aligned(rows, table, rows.sparkSession).write.insertInto(table)
 
 
-def overwrite_partitions(table: str, rows: DataFrame, partition_by=None) -> None:
-    """Replace exactly the partitions that ``rows`` holds values for; others stay untouched."""
+def overwrite_partitions(table: str, rows: DataFrame, partition_by=None, partitions: int = 0) -> None:
+    """Replace exactly the partitions that ``rows`` holds values for; others stay untouched.
+
+    Give their number when there may be very many. Opening a file takes longer than writing a few rows
+    into it, so the files are then spread over tasks by number, even if all rows would fit one task.
+    """
+    settings = dict(DYNAMIC_OVERWRITE)
+    tasks = partitions // FILES_PER_TASK
+    if tasks > 1:
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
     if partition_by:
-        rows = rebalanced(rows, partition_by)
-    with session_conf(rows.sparkSession, DYNAMIC_OVERWRITE):
+        rows = rebalanced(rows, partition_by, tasks if tasks > 1 else 0)
+    with session_conf(rows.sparkSession, settings):
         aligned(rows, table, rows.sparkSession).write.mode("overwrite").insertInto(table)
 
 
@@ -239,6 +250,18 @@ def partition_predicate(partition_by: tuple[str, ...], values: list[tuple]) -> C
     return pred
 
 
+def rows_of_partitions(table: OrdersTable, values: list[tuple]) -> DataFrame:
+    """The stored rows of the listed partitions."""
+    stored, pcols = table.stored(), table.partition_by
+    if len(values) <= MOST_NAMED:
+        return stored.where(partition_predicate(pcols, values))
+    # A filter that names thousands of partitions takes longer to plan than reading their neighbours.
+    listed = table.spark.createDataFrame(values, stored.select(*[F.col(c).alias(f"_{c}") for c in pcols]).schema)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pcols]
+    near = stored.where(partition_predicate(pcols[:1], [v[:1] for v in values]))
+    return near.join(F.broadcast(listed), same, "left_semi")
+
+
 def compact_table(spark: SparkSession, table: OrdersTable, rows_per_file: int = 1_000_000) -> int:
     """Rewrite every partition into few large files, rows unchanged.
 

@@ -54,9 +54,9 @@ def test_upsert_probes_with_a_broadcast_and_rewrites_pruned_partitions(spark, sf
     seen = {}
     original = merge.overwrite_partitions
 
-    def capture(name, rows, partition_by=None):
+    def capture(name, rows, partition_by=None, partitions=0):
         seen["plan"] = plan_of(rows)
-        return original(name, rows, partition_by)
+        return original(name, rows, partition_by, partitions)
 
     monkeypatch.setattr(merge, "overwrite_partitions", capture)
     merge.upsert(table, changes, jobs.at_literal(None))
