@@ -40,6 +40,9 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 #: Elements that never frame a whole page, so their mark holds however much text they have.
 BESIDE_TAGS = frozenset("nav footer aside menu dialog".split())
+BESIDE_NAMES = frozenset("breadcrumb breadcrumbs comment comments consent cookie cookies disqus newsletter pagination related replies reply".split())
+#: Class names that file an article under a topic and say nothing of its place on the page.
+TOPIC = re.compile(r"(?:category|cat|tag|topic|format|type|status)[-_]", re.I)
 #: Comments, declarations and elements that hold plain characters instead of markup, up to their end or
 #: that of the page.
 HIDDEN = re.compile(
@@ -72,11 +75,12 @@ def steps_between(a: Element, b: Element) -> int:
 @dataclass
 class Block:
     """A block's text, the element it stands in, what that says (-1 boilerplate, 1 content, 0 nothing), the element
-    whose boilerplate mark could also be a page's frame, and its characters in links."""
+    whose boilerplate mark could also be a page's frame, what is said within that, and its characters in links."""
 
     element: Element
     marked: int
     frame: Element | None = None
+    within: int = 0
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -91,22 +95,28 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         root = Element()
-        # Per open element its tag, the element that starts its block, where that is in this list, what it says and
-        # the possible frame that says so.
-        self.open: list[tuple[str, Element, int, int, Element | None]] = [("", root, 0, 0, None)]
+        # Per open element its tag, the element that starts its block, where that is in this list, what it says,
+        # the possible frame that says so, and what is said within that.
+        self.open: list[tuple[str, Element, int, int, Element | None, int]] = [("", root, 0, 0, None, 0)]
         self.opened: Counter[str] = Counter()
         self.unseen = 0
         self.blocks = [Block(root, 0)]
 
     def _start_block(self) -> None:
-        _, element, _, says, frame = self.open[-1]
+        _, element, _, says, frame, within = self.open[-1]
         if self.blocks[-1].pieces:
-            self.blocks.append(Block(element, says, frame))
+            self.blocks.append(Block(element, says, frame, within))
         else:
-            self.blocks[-1] = Block(element, says, frame)
+            self.blocks[-1] = Block(element, says, frame, within)
 
-    def _says(self, tag: str, attrs: list[tuple[str, str | None]], outer: int) -> int:
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
+    def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The words of an element's class, id and role; of an article only names that are a single word."""
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split() if not TOPIC.match(name)]
+        if tag in CONTENT_TAGS:
+            return {name.lower() for name in names}
+        return {word for name in names for word in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())}
+
+    def _says(self, tag: str, names: set[str], outer: int) -> int:
         beside = names & BOILERPLATE_NAMES
         if outer > 0:
             beside -= {"header"}  # an article's own header has its headline
@@ -114,8 +124,8 @@ class BlockReader(HTMLParser):
             return 0  # their names describe the layout of the whole page
         if beside or (tag in BOILERPLATE_TAGS and not (tag == "header" and outer > 0)):
             return -1
-        if tag in CONTENT_TAGS:
-            return 1
+        if tag in CONTENT_TAGS and outer >= 0:
+            return 1  # within comments or a list of related stories, an article is one of those
         return outer or int(bool(names & CONTENT_NAMES))
 
     def _close(self, at: int) -> None:
@@ -137,15 +147,18 @@ class BlockReader(HTMLParser):
             outer = self.open[at][0]
             if outer == "p" or (outer == tag and tag in ("li", "tr", "dt", "dd", "option")):
                 self._close(at)
-        _, element, at, outer_says, frame = self.open[-1]
+        _, element, at, outer_says, frame, within = self.open[-1]
         if tag not in INLINE:
             element, at = Element(element, element.depth + 1), len(self.open)
-        says = self._says(tag, attrs, outer_says)
-        if says >= 0 or tag in BESIDE_TAGS:
+        names = self._names(tag, attrs)
+        says = self._says(tag, names, outer_says)
+        if says >= 0 or tag in BESIDE_TAGS or names & BESIDE_NAMES:
             frame = None
         elif outer_says >= 0:
-            frame = element
-        self.open.append((tag, element, at, says, frame))
+            frame, within = element, 0
+        elif frame:
+            within = self._says(tag, names, within)
+        self.open.append((tag, element, at, says, frame, within))
         self.opened[tag] += 1
         self.unseen += tag in UNSEEN
         if tag not in INLINE:
@@ -182,14 +195,15 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.feed(finished(html or ""))
     reader.close()
     blocks = [b for b in reader.blocks if b.text]
-    if not any(b.marked > 0 for b in blocks):
-        # Without a marked article, an element around most of the text is the page's frame and not beside it.
-        held = Counter()
-        for b in blocks:
-            held[b.frame] += len(b.text)
-        for b in blocks:
-            if b.frame and 2 * held[b.frame] > held.total():
-                b.marked = 0
+    # An element around most of the text is the page's frame and not beside it, if it has the article or nothing else has.
+    held = Counter()
+    for b in blocks:
+        held[b.frame] += len(b.text)
+    articles = {b.frame for b in blocks if b.frame and b.within > 0}
+    marked = any(b.marked > 0 for b in blocks)
+    for b in blocks:
+        if b.frame and 2 * held[b.frame] > held.total() and (b.frame in articles or not marked):
+            b.marked = b.within
     return blocks
 
 

@@ -324,6 +324,22 @@ def test_page_text_weighs_marks_against_the_text(spark):
     assert page_text.main_text(f"<article><p>{long}</p><div class='notice'><p>{long}</p></div><p>{long}</p></article>", weights).count(long) == 3
 
 
+def test_articles_beside_the_article_are_left_out():
+    # Pages made up for the test. With these weights the classifier leans to content.
+    weights = np.array([1.0] + [0.0] * (page_text.FEATURES - 1))
+    story = " ".join(["The council met on Monday and agreed on the plan."] * 6)
+    other = " ".join(["Another text, which does not belong to the story."] * 3)
+    main = f"<article><p>{story}</p></article>"
+    for beside in (
+        f"<aside class='related'><article><p>{other}</p></article></aside>", f"<section id='comments'><article><p>{other * 9}</p></article></section>",
+        f"<div class='related-stories'><main><p>{other}</p></main></div>", f"<article class='comment'><p>{other}</p></article>",
+    ):
+        assert page_text.main_text(main + beside, weights) == story, beside
+        assert page_text.main_text(f"<form>{main}{beside if 'comments' not in beside else ''}</form>", weights) == story, beside
+    filed = f"<article class='post category-social tag-share'><p>{story}</p></article>"
+    assert page_text.main_text(f"{filed}<article><p>Short.</p></article>", weights) == f"{story}\nShort."
+
+
 def test_broken_pages_take_no_longer_than_others():
     # Broken markup made up for the test: each piece, repeated, takes hours if the page is read more than a few times.
     weights = np.zeros(page_text.FEATURES)
