@@ -3,7 +3,8 @@
 The mix is a row of slots. Slot i draws the point i * golden ratio (mod 1), which falls into one
 source's stretch of the cumulative weights; any run of slots therefore holds each source close to
 its weight. A source's documents, in shuffled order, form a stream of words cut into equal blocks,
-and its n-th slot takes its n-th block, starting over when the stream ends.
+and its n-th slot takes its n-th block, starting over when the stream ends. All blocks have the same
+number of words, so how many slots a source draws decides how much of it the mix takes.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from statefold.llm.common import WORD, buckets_for, own_text, running_total, stored, word_count
 
+#: Slots in the schedule at most; with more words, each slot takes more.
+MOST_SLOTS = 5_000_000
 GOLDEN = 0.6180339887498949
 #: The unit interval is cut into this many cells, so that points find their source by an equi-join.
 CELLS = 1024
@@ -83,6 +86,13 @@ def lot(key: str, seed: int = SEED) -> Column:
     return F.xxhash64(F.col(key), F.lit(seed))
 
 
+def block_size(sources: DataFrame, most_words: int) -> int:
+    """Words a slot takes: a small part of the smallest target, so that a slot more or less hardly matters
+    to any source, but never so few that there are more than ``MOST_SLOTS`` slots."""
+    least, total = sources.where("target > 0").agg(F.min("target"), F.sum("target")).first()
+    return max(1, min(most_words, int((least or 0) // 256)), -int(-(total or 0) // MOST_SLOTS))
+
+
 def mix_sources(
     docs: DataFrame, folder: str, weights: Sequence[int] = (3, 1, 2), share: float = 1.5, most: int = 2, block_words: int = 8192, seed: int = SEED
 ) -> DataFrame:
@@ -97,11 +107,13 @@ def mix_sources(
         docs.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "source", word_count().alias("size")), folder, "sizes"
     )
     sources = stored(source_targets(sizes, weights, share, most), folder, "sources")
-    schedule = stored(slot_schedule(sources, block_words), folder, "schedule")
+    block = block_size(sources, block_words)
+    schedule = stored(slot_schedule(sources, block), folder, "schedule")
     slots = schedule.groupBy("source_no").agg(F.count("*").alias("slots"))
-    cut = sources.join(slots, "source_no", "left").withColumn("goal", F.round("target").cast("bigint"))
-    # A source's slots share its target evenly, so its blocks are equal and add up to the target.
-    cut = stored(cut.withColumn("block", F.greatest(F.ceil(F.col("goal") / F.coalesce("slots", F.lit(1))), F.lit(1))), folder, "blocks")
+    # A source's slots decide what the mix takes of it, up to the limit of each document.
+    goal = F.least(F.coalesce("slots", F.lit(0)) * block, F.col("source_size") * most).cast("bigint")
+    cut = sources.join(slots, "source_no", "left").withColumns({"goal": goal, "block": F.lit(block).cast("bigint")})
+    cut = stored(cut, folder, "blocks")
 
     placed = sizes.withColumnRenamed("source", "_source").join(cut, F.col("_source").eqNullSafe(F.col("source"))).drop("_source")
     # The order within a source is that of the hashes; a bucket is a range of them.
@@ -125,12 +137,12 @@ def mix_sources(
 
 
 def words_taken(mix: DataFrame) -> DataFrame:
-    """Per document its size, its source's size and target, the words the mix takes and how many
-    times the document starts in it."""
+    """Per document its size, its source's size and target, the words the mix takes, how many times the
+    document starts in it and the first slot that takes of it."""
     return (
         mix.groupBy("row_no", "doc_id", "size", "source_size", "target")
-        .agg(F.sum("words").alias("taken"), F.sum("starts").alias("copies"))
-        .select("doc_id", "size", "source_size", "target", "taken", "copies")
+        .agg(F.sum("words").alias("taken"), F.sum("starts").alias("copies"), F.min(F.when(F.col("words") > 0, F.col("slot"))).alias("first_slot"))
+        .select("doc_id", "size", "source_size", "target", "taken", "copies", "first_slot")
     )
 
 
@@ -143,9 +155,11 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, folder: str, key: str = "d
     mix was made with.
     """
     starts = mix.where("size > 0").groupBy("row_no", "doc_id", "source").agg(F.sum("starts").alias("copies"))
-    last = F.max(F.struct("copies", lot("doc_id", seed).alias("lot"), "doc_id")).alias("_last")
-    cuts = stored(starts.groupBy(F.col("source").alias("_source")).agg(last), folder, "cuts")
-    early = F.struct(lot(key, seed), F.col(key)) <= F.struct("_last.lot", "_last.doc_id")
-    copies = F.col("_last.copies") - F.when(early, 0).otherwise(1)
-    placed = docs.where(F.regexp(own_text(), F.lit(WORD))).join(cuts, F.col("source").eqNullSafe(F.col("_source")))
-    return placed.withColumn("_copies", copies).where("_copies > 0").select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    last = F.max(F.struct("copies", lot("doc_id", seed).alias("lot"), F.col("doc_id").alias("id"))).alias("last")
+    cuts = stored(starts.groupBy(F.col("source").alias("of_source")).agg(last), folder, "cuts")
+    # The documents' own columns stay in a struct, so that they may have any names.
+    packed = docs.where(F.regexp(own_text(), F.lit(WORD))).select(F.struct("*").alias("doc"), F.col(key).alias("id"), "source")
+    early = F.struct(lot("id", seed), F.col("id")) <= F.struct("last.lot", "last.id")
+    copies = F.col("last.copies") - F.when(early, 0).otherwise(1)
+    placed = packed.join(cuts, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("copies", copies).where("copies > 0")
+    return placed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

@@ -60,13 +60,30 @@ def test_mix_reaches_its_targets(spark, docs, empty):
     for r in rows:
         by_source.setdefault((r["source_size"], r["target"]), []).append(r["taken"])
     for (size, target), taken in by_source.items():
-        assert abs(sum(taken) - target) <= 1 and target <= 2 * size
+        assert abs(sum(taken) - target) <= 0.02 * target + 2 and target <= 2 * size
     assert sum(t for _, t in by_source) == pytest.approx(1.5 * sum(s for s, _ in by_source))
     again = mixing.repeat_documents(docs, mix, new_folder(spark, "t"))
     assert again.columns == docs.columns and again.count() == sum(r["copies"] for r in rows)
     assert mixing.words_taken(mixing.mix_sources(empty, new_folder(spark, "t"))).count() == 0
 
 
+def test_the_schedule_decides_the_mix(spark, docs, monkeypatch):
+    """Any run of slots holds each source near its weight; with points that don't spread, the mix is another, worse one."""
+
+    def missed_words():
+        rows = mixing.words_taken(mixing.mix_sources(docs, new_folder(spark, "t"))).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"))
+        return max(abs(r["taken"] - r["target"]) / r["target"] for r in rows.collect())
+
+    good = missed_words()
+    sources = spark.createDataFrame([(0, 3000.0), (1, 1000.0), (2, 2000.0)], "source_no INT, target DOUBLE")
+    slots = [r["source_no"] for r in mixing.slot_schedule(sources, 1).orderBy("slot").collect()]
+    for start in range(0, 5900, 37):
+        run = slots[start : start + 60]
+        assert all(abs(run.count(source) - share) <= 4 for source, share in ((0, 30), (1, 10), (2, 20)))
+    monkeypatch.setattr(mixing, "GOLDEN", 0.5)
+    assert good < 0.02 < 0.2 < missed_words()
+
+
 def test_shards_move_only_into_the_new_one(spark, docs, empty):
     rows = sharding.shard_documents(docs, 4, new_folder(spark, "t")).collect()
     assert len(rows) == len(ROWS)
@@ -370,6 +387,10 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
     good = spark.createDataFrame([(i, 1) for i in range(10)] + [(31, 0)], "doc_id BIGINT, quality INT")
     stored(good, folder, "labels.parquet")
     stored(spark.createDataFrame([(1, ROWS[3][1])], "item_id BIGINT, text STRING"), folder, "benchmark.parquet")
+    # Rows made up for the test: two share an id and one of them holds the benchmark item. Extra columns have helpers' names.
+    twice = spark.createDataFrame([(50, f"{ROWS[3][1]} {passage(60)}", "en", "s1", 1), (50, passage(80), "en", "s1", 1)], DOCUMENTS)
+    names = ["_source", "_last", "_copies", "_document_key", "key", "doc", "id", "copies", "last", "row"]
+    docs = docs.unionByName(twice, allowMissingColumns=True).withColumns({name: F.lit(f"own {name}") for name in names})
     for start in (docs, empty):
         kept = start
         for name, stage in corpus_pipeline.STAGES:
@@ -381,4 +402,7 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, docs, empty):
                 assert ids.count(20) == 1 and not set(ids) & {21, 22, 23, 24} and None in ids
             if start is docs and name == "decontamination":
                 assert kept.where("doc_id = 3").count() == 0 and kept.where("doc_id IS NULL").count() == 1
+                assert [r["text"] for r in kept.where("doc_id = 50").collect()] == [twice.collect()[1]["text"]]
         assert (kept.count() > 0) == (start is docs)
+        if start is docs:
+            assert [tuple(r) for r in kept.select(*names).distinct().collect()] == [tuple(f"own {name}" for name in names)]
