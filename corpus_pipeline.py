@@ -5,32 +5,30 @@ works on everything its predecessor kept. ``run`` applies them to the documents
 writes every stage's result as a table before the next one starts, so a lost executor or a restart
 costs one stage at most.
 
-All stages accept missing values in any column, empty tables and extra columns. A document without
-an id is told apart by its content.
+All stages accept missing values in any column, empty tables and extra columns of any name. Documents
+without an id, and those whose id others have too, are told apart by their content.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from statefold.llm.common import new_folder, read_table, stored
 from statefold.llm.queries import SHARDS
 
-KEY = "_document_key"
 
 
-def document_key() -> Column:
-    """The document's id; without one, a number above 2^62 made from its content."""
-    content = F.xxhash64("text", "source", "lang")
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.shiftrightunsigned(content, 2) + F.lit(1 << 62))
-
-
-def keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents with their key added, and what the operators read of them, under that key."""
-    with_key = docs.withColumn(KEY, document_key())
-    return with_key, with_key.select(F.col(KEY).alias("doc_id"), "text", "source")
+def keyed(docs: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The documents packed into one column ``doc`` beside their ``key``, and what the operators read of them
+    under that key: the id, or a number above 2^62 made from id and content where the id is missing or repeated."""
+    repeated = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("id")).count().where("count > 1")
+    repeated = stored(repeated.select("id", F.lit(True).alias("again")), scratch, "repeated-ids")
+    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("id")).join(repeated, "id", "left")
+    content = F.shiftrightunsigned(F.xxhash64("id", "doc.text", "doc.source", "doc.lang"), 2) + F.lit(1 << 62)
+    with_key = packed.select("doc", F.when(F.col("again"), content).otherwise(F.coalesce("id", content)).alias("key"))
+    return with_key, with_key.select(F.col("key").alias("doc_id"), "doc.text", "doc.source")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,29 +39,29 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
-    Rows that repeat an id with the same text count as one document. Only the ids to drop are joined to
-    the texts, and only texts of repeated ids are compared.
+    Rows with the same id, text, source and language count as one document. Only the keys to drop are joined to
+    the texts.
     """
     scratch = new_folder(spark, "pipeline-duplicates")
-    with_key, seen = keyed(docs)
-    groups = near_duplicates.near_duplicates(seen, scratch).groupBy(F.col("doc_id").alias(KEY)).agg(
+    with_key, seen = keyed(docs, scratch)
+    groups = near_duplicates.near_duplicates(seen, scratch).groupBy(F.col("doc_id").alias("key")).agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("rows")
     )
     groups = stored(groups.where("NOT first OR rows > 1"), scratch, "groups")
-    dropped = stored(groups.where("NOT first").select(KEY), scratch, "dropped")
-    repeated = stored(groups.where("first").select(KEY), scratch, "repeated")
-    firsts = with_key.join(dropped, KEY, "left_anti")
-    once = firsts.join(repeated, KEY, "left_anti")
-    return once.unionByName(firsts.join(repeated, KEY, "left_semi").dropDuplicates([KEY, "text"])).select(docs.columns)
+    dropped = stored(groups.where("NOT first").select("key"), scratch, "dropped")
+    repeated = stored(groups.where("first").select("key"), scratch, "repeated")
+    firsts = with_key.join(dropped, "key", "left_anti")
+    once = firsts.join(repeated, "key", "left_anti")
+    return once.unionByName(firsts.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
     scratch = new_folder(spark, "pipeline-leaks")
-    with_key, seen = keyed(docs)
+    with_key, seen = keyed(docs, scratch)
     passages = decontamination.benchmark_passages(seen, read_table(spark, folder, "benchmark"), scratch)
-    leaked = stored(passages.select(F.col("doc_id").alias(KEY)).distinct(), scratch, "leaked")
-    return with_key.join(leaked, KEY, "left_anti").select(docs.columns)
+    leaked = stored(passages.select(F.col("doc_id").alias("key")).distinct(), scratch, "leaked")
+    return with_key.join(leaked, "key", "left_anti").select("doc.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -72,13 +70,17 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     A document is written once for each time it starts in the mix.
     """
     scratch = new_folder(spark, "pipeline-mix")
-    with_key, seen = keyed(docs)
-    return mixing.repeat_documents(with_key, mixing.mix_sources(seen, scratch), scratch, key=KEY).select(docs.columns)
+    with_key, seen = keyed(docs, scratch)
+    mix = mixing.mix_sources(seen, scratch)
+    with_key = with_key.select("doc", "key", "doc.text", "doc.source")
+    return mixing.repeat_documents(with_key, mix, scratch, key="key").select("doc.*")
 
 
 def spread_over_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's shard; a column already called shard is replaced."""
-    return sharding.assign_shards(docs.withColumn(KEY, document_key()), [1.0] * SHARDS, key=KEY).drop(KEY)
+    """Add each document's shard, found by its id or else its content; a column already called shard is replaced."""
+    with_key = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text", "source", "lang")).alias("key"))
+    columns = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "shard"]
+    return sharding.assign_shards(with_key, [1.0] * SHARDS, key="key").select(*columns, "shard")
 
 
 STAGES = [
