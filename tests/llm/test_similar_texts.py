@@ -93,6 +93,7 @@ def plain_collocations(texts, least, top):
 
 
 def test_collocations_match_counting_everything(spark, empty, monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_WORDS", 100)
     monkeypatch.setattr(collocations, "CHUNK_WORDS", 500)
     rng = random.Random(12)
     words = ["New", "york", "is", "the", "é", "of", "😀", "a\x00b"] + [f"w{i}" for i in range(30)]
