@@ -103,12 +103,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "quality")), "doc_id")
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, most: int = 3000) -> LineModel:
-    """Fit the field on the lines of up to ``most`` documents labelled good (1) or bad (0)."""
+def fit_line_model(docs: DataFrame, labels: DataFrame, most: int = 3000, most_lines: int = 2000) -> LineModel:
+    """Fit the field on the first ``most_lines`` lines of up to ``most`` documents labelled good (1) or bad (0)."""
 
     def of_batches(batches):
         for batch in batches:
-            lines = [measure(t.as_py()).lines.ravel().tolist() for t in batch.column("text")]
+            lines = [measure(t.as_py()).lines[:most_lines].ravel().tolist() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("quality"), pa.array(lines, pa.list_(pa.float64()))], ["doc_id", "quality", "lines"]
             )
