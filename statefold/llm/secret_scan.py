@@ -60,12 +60,12 @@ def _matches(text: Column, number: int, kind: Kind) -> Column:
     return F.when(F.regexp(text, pattern), matches).otherwise(none)
 
 
-def scan_secrets(docs: DataFrame, folder: str, repository: str = "doc_id", owner: str = "source", copied_owners: int = 3) -> DataFrame:
+def scan_secrets(docs: DataFrame, folder: str, repository: str = "doc_id", owner: str = "source", copied_owners: int = 3, copied_repositories: int = 20) -> DataFrame:
     """Per row doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live and n_example.
 
     ``spans`` lists kind:start:end in code points, end exclusive, by start. base_sha256 is the
-    digest of the same list without the anonymous kinds. Secrets that ``copied_owners`` owners or more
-    hold count as examples, the others as live. A missing text counts as empty and has no spans; a missing
+    digest of the same list without the anonymous kinds. Secrets that ``copied_owners`` owners or
+    ``copied_repositories`` repositories hold, or more, count as examples, the others as live. A missing text counts as empty and has no spans; a missing
     owner is an owner of its own.
     """
     text = own_text()
@@ -96,7 +96,7 @@ def scan_secrets(docs: DataFrame, folder: str, repository: str = "doc_id", owner
     # Owners are counted in steps, each of which adds up before it shuffles: a secret may be everywhere.
     owned = spans.select("hash", "owner", "repository").distinct().groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
     copies = owned.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    copied = stored(copies.where(F.col("owners") >= copied_owners), folder, "copied")
+    copied = stored(copies.where((F.col("owners") >= copied_owners) | (F.col("repositories") >= copied_repositories)), folder, "copied")
     judged = spans.join(copied.select("hash", F.lit(True).alias("copied")), "hash", "left").withColumn("live", F.col("copied").isNull())
     judged = judged.where(~F.element_at(anonymous, of_kind) | F.col("live"))
     named = F.struct("start", "kind", F.concat_ws(":", F.element_at(names, of_kind), "start", "end").alias("span"), (~F.element_at(anonymous, of_kind)).alias("base"))

@@ -205,6 +205,15 @@ def test_secrets_match_plain_python(spark, empty):
     assert secret_scan.scan_secrets(empty, new_folder(spark, "t")).count() == 0
 
 
+def test_secrets_in_many_repositories_of_one_owner_are_examples(spark):
+    # Credentials made up for the test.
+    made = [(i, "token=copied123", "o") for i in range(5)] + [(i, "token=rare4567", "o") for i in range(5, 9)]
+    docs = spark.createDataFrame(made, "doc_id BIGINT, text STRING, source STRING")
+    rows = secret_scan.scan_secrets(docs, new_folder(spark, "t"), copied_repositories=5).collect()
+    assert {r["doc_id"]: (r["n_live"], r["n_example"]) for r in rows} == {i: (int(i > 4), int(i < 5)) for i in range(9)}
+    assert all(r["spans"] for r in rows)
+
+
 def test_a_text_may_hold_many_secrets(spark):
     # Credentials made up for the test.
     text = "".join(f"token=value{i:05d};" for i in range(20000))
