@@ -119,16 +119,19 @@ def read_log_stream(
     kafka_servers: str | None = None,
     max_messages_per_batch: int = MAX_MESSAGES_PER_BATCH,
     starting_offsets: str = "earliest",
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """The order topic as a streaming DataFrame with the envelope columns.
 
     With ``kafka_servers`` it subscribes to the topic from the earliest offset, fails on data
     loss and caps each batch at ``max_messages_per_batch`` offsets. Otherwise it reads a folder
-    written by :func:`write_replay_segments`, one file (at most that many messages) per batch.
+    written by :func:`write_replay_segments`, one file (at most that many messages) per batch; without
+    ``files_per_batch``, all new files are one batch.
     """
     if kafka_servers:
         opts = kafka_stream_options(kafka_servers, topic, starting_offsets, max_messages_per_batch)
         stream = spark.readStream.format("kafka").options(**opts).load()
     else:
-        stream = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(path)
+        cap = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        stream = spark.readStream.schema(ENVELOPE_SCHEMA).options(**cap).parquet(path)
     return on_topic(stream.select(*ENVELOPE_COLUMNS), topic)
