@@ -9,7 +9,7 @@ from statefold.functions.schema import ORDER_FIELDS, ORDER_TOPIC
 from statefold.operators.offsets import resume_offsets
 from statefold.plans import jobs
 from statefold.plans.workspace import new_workspace
-from statefold.sources.log import read_log_stream, write_replay_segments
+from statefold.sources.log import read_log_stream, replay, write_replay_segments
 from statefold.streaming import jobs as stream_jobs
 from statefold.streaming.ingest import OrderIngest, run_to_end
 from tests import strict_json
@@ -166,3 +166,13 @@ def test_replay_layout_follows_the_batch_cap(spark, data_dir):
     files = spark.read.parquet(ws.path("log")).groupBy(F.input_file_name().alias("file")).count().collect()
     assert max(r["count"] for r in files) <= 100
     assert len({r["file"].rsplit("/", 1)[1].split("-")[1] for r in files}) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_log_without_rate_limit_comes_in_batches_of_many_files(spark, sf):
+    ws = new_workspace(spark, "replay")
+    sizes = []
+    stream = replay(spark, jobs.load(spark, sf, "order_log"), ws.path("log"), per_batch=320)
+    query = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    run_to_end(query.option("checkpointLocation", ws.path("checkpoint")).trigger(availableNow=True).start(), True)
+    assert sum(sizes) == jobs.order_messages(spark, sf).count()
+    assert max(sizes) <= 320 and 1 < len(sizes) <= 5
