@@ -168,6 +168,30 @@ def test_replay_layout_follows_the_batch_cap(spark, data_dir):
     assert len({r["file"].rsplit("/", 1)[1].split("-")[1] for r in files}) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class NoMessages:
+    """A stand-in for a batch without messages."""
+
+    def isEmpty(self):
+        return True
+
+
+class FoldsOnly(OrderIngest):
+    """An ingest that only notes when it would fold."""
+
+    def fold(self, end=None):
+        self.folded = end
+        self.ends.append(end)
+
+
+def test_a_long_stream_folds_ever_more_rarely():
+    """A fold may rewrite the whole table, so a fixed distance would make the cost grow with the square of the log."""
+    ingest = FoldsOnly(None, *["unused"] * 5, folded=0)
+    ingest.ends = []
+    for batch_id in range(3000):
+        ingest.process(NoMessages(), batch_id)
+    assert ingest.ends[:4] == [20, 40, 60, 90] and len(ingest.ends) < 20
+
+
 def test_a_log_without_rate_limit_comes_in_batches_of_many_files(spark, sf):
     ws = new_workspace(spark, "replay")
     sizes = []
