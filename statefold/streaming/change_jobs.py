@@ -16,13 +16,15 @@ from statefold.functions.schema import KEPT_FIELDS, ORDER_FIELDS, ORDER_KEY, ORD
 from statefold.plans.jobs import load, once_per_position, stored_orders, table_path
 from statefold.plans.tables import normalized_category, overwrite_partitions
 from statefold.plans.workspace import Workspace, new_workspace
-from statefold.sources.log import on_topic, read_log, read_log_stream, write_replay_segments
+from statefold.sources.log import REPLAY_BATCH, on_topic, read_log, read_log_stream, replay, write_replay_segments
 from statefold.sources.sinks import hash_partition, publish
 from statefold.streaming.ingest import run_to_end
 
 STORE_TOPIC = "shop.store-orders"
 CHANGES_TOPIC = "shop.order-changes"
 MESSAGES_PER_BATCH = 100_000
+# Every part of a replayed log reads the log and all earlier changes, so their number must not grow with it.
+MOST_PARTS = 6
 PAIR = ["order_status", "delivery_date"]
 CHANGES_DDL = f"partition INT, offset BIGINT, change STRING, {column_ddl(False)}, batch_id BIGINT"
 FIRSTS_DDL = (
@@ -80,9 +82,9 @@ def publish_batch(table: str, known: DataFrame, sink: dict, batch: DataFrame, ba
 
 
 def log_parts(messages: DataFrame, per_part: int) -> list[DataFrame]:
-    """The messages in parts of about ``per_part`` that follow one another in every log partition."""
+    """The messages in parts of about ``per_part``, or more in a long log, that follow one another in every log partition."""
     total = messages.count()
-    parts = max(1, -(-total // per_part))
+    parts = min(MOST_PARTS, max(1, -(-total // per_part)))
     spans = messages.groupBy("partition").agg(F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
     # One row per log partition, of which a topic has few.
     placed = messages.join(F.broadcast(spans), "partition")

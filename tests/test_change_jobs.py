@@ -41,6 +41,13 @@ def test_changes_match_a_plain_walk(spark, odd, per_batch):
     assert {r[:2]: r[2:] for r in got} == expected and len(got) == len(expected) > 0
 
 
+def test_a_long_log_has_few_parts(spark, odd):
+    """Every part reads the log and all earlier changes."""
+    messages = jobs.order_messages(spark, odd)
+    sizes = [part.count() for part in change_jobs.log_parts(messages, 10)]
+    assert 1 < len(sizes) <= 6 and sum(sizes) == messages.count()
+
+
 @pytest.mark.parametrize("per_batch", [2000, 100_000])
 def test_hourly_sales_match_a_plain_sum(spark, odd, per_batch):
     logs = [spark.read.parquet(f"{odd}/{name}.parquet").collect() for name in ("order_log", "store_order_log")]
