@@ -142,7 +142,7 @@ def sales_by_hour(firsts: DataFrame) -> DataFrame:
     )
 
 
-def hourly_sales(spark: SparkSession, sf_dir: str, per_batch: int = MESSAGES_PER_BATCH, refresh_every: int = 20) -> DataFrame:
+def hourly_sales(spark: SparkSession, sf_dir: str, per_batch: int = REPLAY_BATCH, refresh_every: int = 20) -> DataFrame:
     """Stream the online and the shop topic together into a table of hourly sales; return the table.
 
     A batch only records the first events that it holds. Every ``refresh_every`` batches, and at the end,
@@ -172,5 +172,4 @@ def hourly_sales(spark: SparkSession, sf_dir: str, per_batch: int = MESSAGES_PER
 
 def replayed(spark: SparkSession, ws: Workspace, sf_dir: str, log: str, topic: str, per_batch: int) -> DataFrame:
     """One topic of a mirrored log as a stream."""
-    write_replay_segments(read_log(spark, table_path(sf_dir, log)), ws.path(log), per_batch, topic)
-    return read_log_stream(spark, ws.path(log), topic)
+    return replay(spark, read_log(spark, table_path(sf_dir, log)), ws.path(log), topic, per_batch)
