@@ -1,5 +1,6 @@
 """The ingest stream against the closed form of its rules, on the sf0.001 tables."""
 
+import json
 import os
 
 import pytest
@@ -159,6 +160,20 @@ def test_stopping_between_batches_and_watching(spark, sf):
     assert [r["round"] for r in snapshots].count(0) == [r["round"] for r in snapshots].count(1) == 5
 
 
+def test_many_uploads_of_a_round_are_read_in_large_batches(spark, sf, tmp_path, monkeypatch):
+    # Uploaded orders made up for this test.
+    body = json.dumps([{"order_id": f"NEW{i}", "category": "Books", "order_status": "Pending"} for i in range(7000)])
+    uploads = spark.sql("SELECT 1L AS dump_id, 'a.json' AS file_name, TIMESTAMP'2026-01-01' AS uploaded_at").withColumn("body", F.lit(body))
+    uploads.write.parquet(f"{tmp_path}/order_dumps.parquet")
+    jobs.stored_orders(spark, sf).write.parquet(f"{tmp_path}/orders_current.parquet")
+    started, make = [], stream_jobs._ingest
+    monkeypatch.setattr(stream_jobs, "_ingest", lambda *args, **options: started.append(make(*args, **options)) or started[-1])
+    assert stream_jobs.watch_recent_orders(spark, str(tmp_path), rounds=1).count() == 20
+    sizes = [r["numInputRows"] for r in spark.table(started[0].metrics_table).collect()]
+    assert sum(sizes) == 7000 and max(sizes) > 3000
+    assert started[0].table.read().where("order_id LIKE 'NEW%'").count() == 7000
+
+
 def test_replay_layout_follows_the_batch_cap(spark, data_dir):
     """Tasks do not grow with the row count, and no file holds more than a batch."""
     ws = new_workspace(spark, "layout")
