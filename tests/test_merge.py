@@ -271,3 +271,24 @@ def test_two_threads_overwriting_lose_no_partition(spark):
         for task in tasks:
             task.result()
     assert spark.table(ws.table("parts")).count() == spark.table(ws.table("whole")).count() == 4
+
+
+def test_a_merge_lists_many_partitions_in_few_tasks(spark):
+    """A task per partition would make a merge into a table of thousands of partitions wait for its listing."""
+    table = create_orders_table(spark, new_workspace(spark, "many_partitions").table("orders"), ("category", "order_date"))
+    ids = spark.range(100).select(F.concat(F.lit("O"), "id").alias("order_id"), F.concat(F.lit("C"), "id").alias("category"))
+    other = {c.name: F.lit(None).cast(c.dataType) for c in TABLE_SCHEMA if c.name not in ids.columns}
+    orders = ids.withColumns(other)
+    seed_orders(table, orders)
+    changes = collapse_per_key(orders.withColumns({"order_status": F.lit("Shipped"), "at": F.lit(1)}), ["at"])
+    context = spark.sparkContext
+    context.setJobGroup("merge-many", "")
+    try:
+        assert upsert(table, changes, F.lit(T0)).updated == 100
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup("merge-many") for s in tracker.getJobInfo(j).stageIds]
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) < 100
+    assert table.read().where("order_status = 'Shipped'").count() == 100
