@@ -174,6 +174,16 @@ def test_many_uploads_of_a_round_are_read_in_large_batches(spark, sf, tmp_path,
     assert started[0].table.read().where("order_id LIKE 'NEW%'").count() == 7000
 
 
+def test_jobs_merge_dozens_of_small_batches_at_once(spark, sf):
+    ws = new_workspace(spark, "few_folds")
+    ingest = stream_jobs._ingest(spark, sf, ws)
+    write_replay_segments(jobs.load(spark, sf, "order_log"), ws.path("log"), max_messages_per_file=30)
+    run_to_end(ingest.start(read_log_stream(spark, ws.path("log")), ws.path("checkpoint")), True, ingest)
+    assert spark.table(ingest.metrics_table).count() > 20
+    assert spark.table(ingest.changes_table).select("fold").distinct().count() == 1
+    assert table_rows(ingest.table.read()) == expected_table(spark, sf)
+
+
 def test_replay_layout_follows_the_batch_cap(spark, data_dir):
     """Tasks do not grow with the row count, and no file holds more than a batch."""
     ws = new_workspace(spark, "layout")
