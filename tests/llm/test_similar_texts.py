@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +110,30 @@ def test_collocations_match_counting_everything(spark, empty, monkeypatch):
     assert collocations.collocations(empty, new_folder(spark, "t")).count() == 0
 
 
+def test_collocations_are_exact_when_phrases_share_slots(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "SLOT_BITS", 4)
+    monkeypatch.setattr(collocations, "HELD_PHRASES", 50)
+    rng = random.Random(13)
+    texts = [" ".join(f"w{int(rng.expovariate(0.2))}" for _ in range(40)) for _ in range(200)]
+    rows = collocations.collocations(frame(spark, texts), new_folder(spark, "t"), least=12, top=500).collect()
+    expected = plain_collocations([(t, "en") for t in texts], 12, 500)
+    assert len(expected) > 60 and sorted(map(tuple, rows)) == expected
+
+
+def test_phrases_leave_a_task_in_small_batches(spark):
+    """A chunk of text can hold millions of phrases; a task must not spell them all out at once."""
+    rng = random.Random(14)
+    text = " ".join(f"w{rng.randrange(60)}" for _ in range(5000))
+    docs = spark.createDataFrame([("en", text)], "lang STRING, text STRING").coalesce(1)
+    blocks = docs.mapInArrow(partial(collocations.numbered_blocks, 1, 1000), collocations.BLOCKS).select("lang", "hashes", "places", "words")
+    table = np.ones(1 << 10, dtype=np.uint8)
+    batches = list(collocations.combined(collocations.spelled_out(blocks.toArrow().to_batches(), 2, table, 1000, 100), 10**6, 100))
+    words = text.split()
+    assert max(map(len, batches)) <= 100
+    counts = {row["phrase"]: row["n"] for batch in batches for row in batch.to_pylist()}
+    assert counts == Counter(words) + Counter(map(" ".join, zip(words, words[1:]))) + Counter({"": len(words)})
+
+
 def test_collocation_scores_are_exact_beyond_64_bits(spark):
     n, a, left, right = 10**15 + 7, 10**12 + 1, 10**12 + 3, 10**12 + 9
     frequent = spark.createDataFrame([("en", 2, "x y", a), ("en", 1, "x", left), ("en", 1, "y", right)], "lang STRING, size INT, phrase STRING, n BIGINT")
